@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import catalog, sales, scope, vendors
+from marketlens.operators import catalog, churn, customers, sales, scope, vendors
 from marketlens.sources import normalize
 from marketlens.sources.tables import Marketplace, load_marketplace, load_summary
 
@@ -177,3 +177,91 @@ def monthly_units(spark: SparkSession, path: str) -> DataFrame:
     return catalog.monthly_units(_m(spark, path))
 
 
+
+
+# Customers and segmentation
+
+
+def rfm(spark: SparkSession, path: str) -> DataFrame:
+    return customers.rfm(_m(spark, path))
+
+
+def lifecycle_kpis(spark: SparkSession, path: str) -> DataFrame:
+    return customers.lifecycle_kpis(_m(spark, path))
+
+
+def lifecycle_breakdown(spark: SparkSession, path: str) -> DataFrame:
+    return customers.lifecycle_breakdown(customers.lifecycle_kpis(_m(spark, path)))
+
+
+def standardize_rfm(spark: SparkSession, path: str) -> DataFrame:
+    return customers.standardize_rfm(_m(spark, path))
+
+
+def kmeans_segments(spark: SparkSession, path: str) -> DataFrame:
+    return customers.kmeans_segments(customers.rfm(_m(spark, path)))
+
+
+def customer_scores(spark: SparkSession, path: str, as_of: dt.datetime = SCORES_AS_OF) -> DataFrame:
+    return customers.customer_scores(_m(spark, path), as_of)
+
+
+def segment_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Customers and mean spend per rule-based segment of the churn profile."""
+    return customers.segment_summary(churn.churn_profile(_m(spark, path)))
+
+
+def customer_directory(spark: SparkSession, path: str, segment: str | None = None) -> DataFrame:
+    m = _m(spark, path)
+    return customers.customer_directory(m, churn.churn_profile(m), segment)
+
+
+# Churn and lifetime value
+
+
+def churn_profile(spark: SparkSession, path: str) -> DataFrame:
+    return churn.churn_profile(_m(spark, path))
+
+
+def churn_kpis(spark: SparkSession, path: str) -> DataFrame:
+    return churn.churn_kpis(churn.churn_profile(_m(spark, path)))
+
+
+def risk_distribution(spark: SparkSession, path: str) -> DataFrame:
+    return churn.risk_distribution(churn.churn_profile(_m(spark, path)))
+
+
+def churn_by_segment(spark: SparkSession, path: str) -> DataFrame:
+    return churn.churn_by_segment(churn.churn_profile(_m(spark, path)))
+
+
+def top_customers(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
+    return churn.top_customers(churn.churn_profile(_m(spark, path)), k)
+
+
+def clv_histogram(spark: SparkSession, path: str, bins: int = 30) -> DataFrame:
+    return churn.clv_histogram(churn.churn_profile(_m(spark, path)), bins)
+
+
+def monthly_churn_triggers(spark: SparkSession, path: str) -> DataFrame:
+    return churn.monthly_churn_triggers(_m(spark, path))
+
+
+def tier_risk_matrix(spark: SparkSession, path: str) -> DataFrame:
+    return churn.tier_risk_matrix(churn.churn_profile(_m(spark, path)))
+
+
+def tier_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return churn.tier_revenue(churn.churn_profile(_m(spark, path)))
+
+
+def category_clv(spark: SparkSession, path: str, basis: str = "order_total") -> DataFrame:
+    return churn.category_clv(_m(spark, path), basis)
+
+
+def clv_vs_frequency(spark: SparkSession, path: str) -> DataFrame:
+    return churn.clv_vs_frequency(churn.churn_profile(_m(spark, path)))
+
+
+def acquisition_vs_churn(spark: SparkSession, path: str) -> DataFrame:
+    return churn.acquisition_vs_churn(churn.churn_profile(_m(spark, path)))
