@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import catalog, churn, customers, sales, scope, vendors
+from marketlens.operators import catalog, churn, customers, forecast, sales, scope, vendors
 from marketlens.sources import normalize
 from marketlens.sources.tables import Marketplace, load_marketplace, load_summary
 
@@ -265,3 +265,58 @@ def clv_vs_frequency(spark: SparkSession, path: str) -> DataFrame:
 
 def acquisition_vs_churn(spark: SparkSession, path: str) -> DataFrame:
     return churn.acquisition_vs_churn(churn.churn_profile(_m(spark, path)))
+
+
+# Forecasting
+
+
+def daily_trend(spark: SparkSession, path: str) -> DataFrame:
+    return forecast.daily_trend(_m(spark, path))
+
+
+def sales_forecast(spark: SparkSession, path: str, horizon: int = forecast.HORIZON) -> DataFrame:
+    return forecast.sales_forecast(_m(spark, path), horizon)
+
+
+def growth_projections(spark: SparkSession, path: str) -> DataFrame:
+    return forecast.growth_projections(_m(spark, path))
+
+
+def monthly_projection(spark: SparkSession, path: str) -> DataFrame:
+    return forecast.monthly_projection(_m(spark, path))
+
+
+def actual_vs_predicted(spark: SparkSession, path: str) -> DataFrame:
+    return forecast.actual_vs_predicted(_m(spark, path))
+
+
+def customer_base_projection(spark: SparkSession, path: str) -> DataFrame:
+    return forecast.customer_base_projection(_m(spark, path))
+
+
+def category_demand(spark: SparkSession, path: str) -> DataFrame:
+    return forecast.category_demand(_m(spark, path))
+
+
+def replenishment(spark: SparkSession, path: str, limit: int | None = None) -> DataFrame:
+    return forecast.replenishment(_m(spark, path), limit=limit)
+
+
+def vendor_projection(spark: SparkSession, path: str) -> DataFrame:
+    return forecast.vendor_projection(_m(spark, path))
+
+
+def seasonal_index(spark: SparkSession, path: str) -> DataFrame:
+    return forecast.seasonal_index(_m(spark, path))
+
+
+def forecast_accuracy(spark: SparkSession, path: str, holdout: int = forecast.HORIZON) -> DataFrame:
+    return forecast.forecast_accuracy(_m(spark, path), holdout)
+
+
+def demand_features(spark: SparkSession, path: str, vendor_id: int | None = None) -> DataFrame:
+    return forecast.demand_features(_m(spark, path), vendor_id)
+
+
+def forecast_demand(spark: SparkSession, path: str, vendor_id: int | None = None) -> DataFrame:
+    return forecast.forecast_demand(_m(spark, path), vendor_id)
