@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import catalog, churn, customers, forecast, sales, scope, vendors
+from marketlens.operators import catalog, churn, customers, forecast, reports, sales, scope, vendors
 from marketlens.sources import normalize
 from marketlens.sources.tables import Marketplace, load_marketplace, load_summary
 
@@ -320,3 +320,59 @@ def demand_features(spark: SparkSession, path: str, vendor_id: int | None = None
 
 def forecast_demand(spark: SparkSession, path: str, vendor_id: int | None = None) -> DataFrame:
     return forecast.forecast_demand(_m(spark, path), vendor_id)
+
+
+# Reports
+
+
+def sales_report_kpis(spark: SparkSession, path: str, start=REPORT_START, end=REPORT_END,
+                      role: str = "admin", vendor_id: int | None = None) -> DataFrame:
+    return reports.sales_report_kpis(_m(spark, path), start, end, role, vendor_id)
+
+
+def product_performance(spark: SparkSession, path: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    return reports.product_performance(_m(spark, path), start, end)
+
+
+def category_breakdown(spark: SparkSession, path: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    return reports.category_breakdown(_m(spark, path), start, end)
+
+
+def daily_flow(spark: SparkSession, path: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    return reports.daily_flow(_m(spark, path), start, end)
+
+
+def payment_split(spark: SparkSession, path: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    return reports.payment_split(_m(spark, path), start, end)
+
+
+def period_growth(spark: SparkSession, path: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    return reports.period_growth(_m(spark, path), start, end)
+
+
+def inventory_valuation(spark: SparkSession, path: str) -> DataFrame:
+    return reports.inventory_valuation(_m(spark, path))
+
+
+def stock_ledger(spark: SparkSession, path: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    return reports.stock_ledger(_m(spark, path), start, end)
+
+
+def restock_alerts(spark: SparkSession, path: str, limit: int = reports.ALERT_LIMIT) -> DataFrame:
+    return reports.restock_alerts(_m(spark, path), limit)
+
+
+def vendor_report(spark: SparkSession, path: str, business_name: str | None = None) -> DataFrame:
+    return reports.vendor_report(_m(spark, path), business_name)
+
+
+def customer_report_kpis(spark: SparkSession, path: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    return reports.customer_report_kpis(_m(spark, path), as_of)
+
+
+def customer_ledger(spark: SparkSession, path: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    return reports.customer_ledger(_m(spark, path), as_of)
+
+
+def vendor_sales_reports(spark: SparkSession, path: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    return reports.vendor_sales_reports(_m(spark, path), start, end)
