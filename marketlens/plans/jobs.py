@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import catalog, churn, customers, forecast, reports, sales, scope, vendors
+from marketlens.operators import catalog, churn, customers, forecast, recommend, reports, sales, scope, vendors
 from marketlens.sources import normalize
 from marketlens.sources.tables import Marketplace, load_marketplace, load_summary
 
@@ -376,3 +376,37 @@ def customer_ledger(spark: SparkSession, path: str, as_of: dt.datetime = REPORT_
 
 def vendor_sales_reports(spark: SparkSession, path: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     return reports.vendor_sales_reports(_m(spark, path), start, end)
+
+
+# Recommendations
+
+
+def recommend_products(spark: SparkSession, path: str) -> DataFrame:
+    return recommend.recommend_products(_m(spark, path))
+
+
+def similar_customers(spark: SparkSession, path: str) -> DataFrame:
+    """Exact three nearest customers by purchase cosine."""
+    return recommend.similar_customers(recommend.interactions(_m(spark, path)), exact=True)
+
+
+def capped_similar_customers(spark: SparkSession, path: str,
+                             hot_buyers: int = recommend.HOT_BUYERS) -> DataFrame:
+    """Nearest customers with every product above ``hot_buyers`` buyers kept out of the self join."""
+    return recommend.similar_customers(recommend.interactions(_m(spark, path)), hot_buyers=hot_buyers, exact=False)
+
+
+def product_features(spark: SparkSession, path: str) -> DataFrame:
+    return recommend.product_features(_m(spark, path))
+
+
+def similar_products(spark: SparkSession, path: str) -> DataFrame:
+    return recommend.similar_products(_m(spark, path))
+
+
+def trending_products(spark: SparkSession, path: str, days: int | None = None) -> DataFrame:
+    return recommend.trending_products(_m(spark, path), days=days)
+
+
+def trending_products_30d(spark: SparkSession, path: str) -> DataFrame:
+    return recommend.trending_products(_m(spark, path), days=30)
