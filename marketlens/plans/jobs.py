@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import catalog, churn, customers, forecast, recommend, reports, sales, scope, vendors
-from marketlens.sources import normalize
+from marketlens.operators import catalog, churn, customers, edits, forecast, recommend, reports, sales, scope, vendors
+from marketlens.sources import normalize, snapshots
 from marketlens.sources.tables import Marketplace, load_marketplace, load_summary
 
 # Default report period and as-of dates used when a caller gives none.
@@ -410,3 +410,53 @@ def trending_products(spark: SparkSession, path: str, days: int | None = None) -
 
 def trending_products_30d(spark: SparkSession, path: str) -> DataFrame:
     return recommend.trending_products(_m(spark, path), days=30)
+
+
+# Table edits and snapshots
+
+
+def save_snapshot(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Copy the seven tables into a new snapshot folder; row counts read back from it."""
+    m = _m(spark, path)
+    return snapshots.save_snapshot(spark, m, target or snapshots.new_snapshot_dir(spark))
+
+
+def register_vendors(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Apply the pending sign-up applications and write the grown users and sellers tables."""
+    m = _m(spark, path)
+    result = edits.register_vendors(m)
+    result.write(m, target)
+    return result.report
+
+
+def apply_status_changes(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Apply the requested status changes and write the updated sellers and products tables."""
+    m = _m(spark, path)
+    result = edits.apply_status_changes(m)
+    result.write(m, target)
+    return result.report
+
+
+def delete_products(spark: SparkSession, path: str, ids: DataFrame, target: str | None = None) -> DataFrame:
+    m = _m(spark, path)
+    result = edits.delete_products(m, ids)
+    result.write(m, target)
+    return result.report
+
+
+def delete_vendors(spark: SparkSession, path: str, emails: DataFrame, target: str | None = None) -> DataFrame:
+    m = _m(spark, path)
+    result = edits.delete_vendors(m, emails)
+    result.write(m, target)
+    return result.report
+
+
+def clone_catalog(spark: SparkSession, path: str, vendor_id: int | None = None, n: int = 4,
+                  target: str | None = None) -> DataFrame:
+    """Seed a vendor (by default the newest seller) with copies of n sampled products and their history."""
+    m = _m(spark, path)
+    if vendor_id is None:
+        vendor_id = m.sellers.agg(F.max("vendor_id")).first()[0]
+    result = edits.clone_catalog(m, vendor_id, n)
+    result.write(m, target)
+    return result.report

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from marketlens.sources.tables import CORE, Marketplace, table_path
 
 MARKER = "_SNAPSHOT_COMPLETE"
+BASE_FILE = "_BASE"
 
 
 def _fs(spark: SparkSession, p: str):
@@ -77,3 +78,31 @@ def save_snapshot(
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def write_changes(spark: SparkSession, m: Marketplace, changed: dict[str, DataFrame],
+                  target: str | None = None) -> str:
+    """Write only the changed tables as a snapshot layered on ``m``'s folder.
+
+    Unchanged tables are not copied: the new folder names its base in a
+    ``_BASE`` file and readers fall back to the base for any table it does
+    not hold. The completion marker is created last. Returns the folder.
+    """
+    if not m.path:
+        raise ValueError("the marketplace has no source folder to layer changes on")
+    target = target or new_snapshot_dir(spark)
+    if os.path.normpath(target) == os.path.normpath(m.path):
+        raise ValueError("refusing to write changes into the folder they are read from")
+    for name, df in changed.items():
+        df.write.mode("errorifexists").parquet(table_path(target, name))
+    _write_text(spark, os.path.join(target, BASE_FILE), m.path)
+    fs, _ = _fs(spark, target)
+    fs.create(_fs(spark, os.path.join(target, MARKER))[1], False).close()
+    return target

@@ -123,12 +123,33 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name])
 
 
+def _base_of(spark: SparkSession, path: str) -> str | None:
+    """The base folder of a layered snapshot (written by an edit), if any."""
+    marker = os.path.join(path, "_BASE")
+    if not _exists(spark, marker):
+        return None
+    rows = spark.read.text(marker).collect()  # one line
+    return rows[0][0].strip() if rows else None
+
+
+def resolve_table(spark: SparkSession, path: str, name: str) -> str | None:
+    """Path of a table in a snapshot folder, following layered snapshots to their base."""
+    seen = set()
+    while path and path not in seen:
+        seen.add(path)
+        p = table_path(path, name)
+        if _exists(spark, p):
+            return p
+        path = _base_of(spark, path)
+    return None
+
+
 def read_table(spark: SparkSession, path: str, name: str, required: bool = True) -> DataFrame:
     """Read one table with its declared schema; an absent optional table is empty."""
-    p = table_path(path, name)
-    if not _exists(spark, p):
+    p = resolve_table(spark, path, name)
+    if p is None:
         if required:
-            raise SchemaError(f"table {name}: not found at {p}")
+            raise SchemaError(f"table {name}: not found at {table_path(path, name)}")
         return empty_table(spark, name)
     defaults = {"status": "Active"} if name == "products" else None
     return conform(spark.read.parquet(p), name, defaults)
