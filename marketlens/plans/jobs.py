@@ -9,12 +9,15 @@ are keyword arguments with the defaults documented on each job.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import catalog, churn, customers, edits, forecast, recommend, reports, sales, scope, vendors
 from marketlens.sources import normalize, snapshots
+from marketlens.streaming import jobs as streams
 from marketlens.sources.tables import Marketplace, load_marketplace, load_summary
 
 # Default report period and as-of dates used when a caller gives none.
@@ -460,3 +463,31 @@ def clone_catalog(spark: SparkSession, path: str, vendor_id: int | None = None,
     result = edits.clone_catalog(m, vendor_id, n)
     result.write(m, target)
     return result.report
+
+
+# Streams
+
+
+def _stream_to_end(spark: SparkSession, path: str, table: str, start, keys: list[str], schema,
+                   folder: str | None) -> DataFrame:
+    folder = folder or snapshots.shared_dir(spark, "streams", f"{table}-{uuid.uuid4().hex}")
+    log = streams.UpsertLog(os.path.join(folder, "table"), keys)
+    query = start(spark, os.path.join(path, f"{table}.parquet"), log, os.path.join(folder, "checkpoint"))
+    streams.run_until_caught_up(query)
+    return log.read(spark, schema)
+
+
+def streaming_daily_sales(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """Run the daily sales stream over the purchases arrived so far and return the kept table."""
+    return _stream_to_end(spark, path, "purchases", streams.daily_sales_stream, ["order_date"],
+                          streams.DAILY_SALES_SCHEMA, folder)
+
+
+def streaming_vendor_sales(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    return _stream_to_end(spark, path, "order_lines", streams.vendor_sales_stream, ["vendor_id"],
+                          streams.VENDOR_SALES_SCHEMA, folder)
+
+
+def streaming_stock_receipts(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    return _stream_to_end(spark, path, "stock_receipts", streams.stock_receipts_stream, ["product_id"],
+                          streams.STOCK_RECEIPTS_SCHEMA, folder)
