@@ -73,9 +73,8 @@ def rule_segment() -> F.Column:
     )
 
 
-def churn_profile(m: Marketplace, low: int = 30, medium: int = 60, persist: bool = True,
-                  quantiles: DataFrame | None = None) -> DataFrame:
-    """One row per customer: frequency, clv, purchase dates, recency, risk, tier, segment."""
+def churn_profile_base(m: Marketplace, low: int = 30, medium: int = 60, persist: bool = True) -> DataFrame:
+    """Per customer: frequency, clv, purchase dates, recency and risk band (no tiers yet)."""
     activity = buyer_activity(valid_orders(m))
     base = (
         m.buyers.select("customer_id", "name")
@@ -97,8 +96,17 @@ def churn_profile(m: Marketplace, low: int = 30, medium: int = 60, persist: bool
             F.when(F.col("last_purchase").isNull(), "High").otherwise(risk_band(F.col("recency_days"), low, medium)),
         )
     )
-    if persist:
-        base = base.persist(StorageLevel.MEMORY_AND_DISK)
+    return base.persist(StorageLevel.MEMORY_AND_DISK) if persist else base
+
+
+def churn_profile(m: Marketplace, low: int = 30, medium: int = 60, persist: bool = True,
+                  quantiles: DataFrame | None = None) -> DataFrame:
+    """One row per customer: frequency, clv, purchase dates, recency, risk, tier, segment.
+
+    The base profile is persisted: the exact tier quantiles read it three
+    times and the summaries read the result again.
+    """
+    base = churn_profile_base(m, low, medium, persist)
     return value_tiers(base, quantiles=quantiles).select(
         "customer_id", "name", "frequency", "clv", "first_purchase", "last_purchase",
         "recency_days", "churn_risk", "clv_tier", rule_segment().alias("segment"),
@@ -247,3 +255,34 @@ def acquisition_vs_churn(p: DataFrame, last: int = 12, days: int = TRIGGER_DAYS)
         F.coalesce("churned", F.lit(0)).alias("churned"),
     )
     return top_k(both, last, [F.col("month").desc()]).select("month", "acquired", "churned")
+
+
+def approx_clv_tiers(m: Marketplace, accuracy: int = 10_000) -> DataFrame:
+    """Value tiers from approximate quantiles (rank error at most n / accuracy).
+
+    For customer tables too large for the exact quantile passes: one
+    ``percentile_approx`` sketch per task, merged once.
+    """
+    base = churn_profile_base(m)
+    q = base.where(F.col("frequency") > 0).agg(
+        F.percentile_approx("clv", F.array(F.lit(0.2), F.lit(0.8)), accuracy).alias("_q")
+    ).select(F.col("_q")[0].alias("q20"), F.col("_q")[1].alias("q80"))
+    return value_tiers(base, quantiles=q).select("customer_id", "clv", "clv_tier", "q20", "q80")
+
+
+def approx_monthly_buyers(m: Marketplace, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
+    """Distinct buyers per month of valid orders, estimated with HyperLogLog++.
+
+    Months whose estimate is small (under twice ``exact_below``) are
+    recounted exactly; their rows are few by definition, so only the large
+    months keep the estimate.
+    """
+    orders = valid_orders(m).select("customer_id", month_key("created_at").alias("month"))
+    est = orders.groupBy("month").agg(F.approx_count_distinct("customer_id", rsd).alias("buyers"))
+    small = est.where(F.col("buyers") < 2 * exact_below).select("month")
+    exact = orders.join(F.broadcast(small), "month", "left_semi").groupBy("month").agg(
+        F.count_distinct("customer_id").alias("_exact")
+    )
+    return est.join(exact, "month", "left").select(
+        "month", F.coalesce("_exact", "buyers").cast("bigint").alias("buyers")
+    )

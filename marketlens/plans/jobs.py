@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import catalog, churn, customers, edits, forecast, recommend, reports, sales, scope, vendors
 from marketlens.sources import normalize, snapshots
 from marketlens.streaming import jobs as streams
+from marketlens.plans import dashboard, export
 from marketlens.sources.tables import Marketplace, load_marketplace, load_summary
 
 # Default report period and as-of dates used when a caller gives none.
@@ -491,3 +492,27 @@ def streaming_vendor_sales(spark: SparkSession, path: str, folder: str | None =
 def streaming_stock_receipts(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     return _stream_to_end(spark, path, "stock_receipts", streams.stock_receipts_stream, ["product_id"],
                           streams.STOCK_RECEIPTS_SCHEMA, folder)
+
+
+# Approximate variants for very large tables
+
+
+def approx_clv_tiers(spark: SparkSession, path: str) -> DataFrame:
+    return churn.approx_clv_tiers(_m(spark, path))
+
+
+def approx_monthly_buyers(spark: SparkSession, path: str) -> DataFrame:
+    return churn.approx_monthly_buyers(_m(spark, path))
+
+
+# Pages and report packages
+
+
+def admin_dashboard(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.admin_dashboard_rows(_m(spark, path))
+
+
+def export_report(spark: SparkSession, path: str, kind: str = "sales", role: str = "admin",
+                  vendor_id: int | None = None, start=REPORT_START, end=REPORT_END,
+                  target: str | None = None) -> DataFrame:
+    return export.export_report(spark, _m(spark, path), kind, role, start, end, vendor_id, target=target)
