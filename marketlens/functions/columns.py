@@ -77,3 +77,18 @@ def pct(num: Column, den: Column, default: float = 0.0) -> Column:
 def sig12(c: Column) -> Column:
     """A double rounded to 12 significant digits, for tie detection."""
     return F.format_string("%.11e", c).cast("double")
+
+
+def sig12_key(c: Column) -> Column:
+    """An exact sort key for a positive double rounded to 12 significant digits.
+
+    The value is written as mantissa x 10^e with a 12-digit integer
+    mantissa; the key (e + 400) x 10^13 + mantissa orders like the rounded
+    values and stays an exact integer in a double. Non-positive values get 0.
+    Pure arithmetic, so it stays in generated code (unlike string formatting).
+    """
+    e = F.floor(F.log10(c))
+    mant = F.rint(c / F.pow(F.lit(10.0), e - 11))
+    e2 = F.when(mant >= 1e12, e + 1).otherwise(e)
+    mant2 = F.when(mant >= 1e12, F.rint(mant / 10)).otherwise(mant)
+    return F.when(c > 0, (e2 + 400) * F.lit(1e13) + mant2).otherwise(F.lit(0.0))

@@ -395,7 +395,7 @@ def similar_customers(spark: SparkSession, path: str) -> DataFrame:
 
 
 def capped_similar_customers(spark: SparkSession, path: str,
-                             hot_buyers: int = recommend.HOT_BUYERS) -> DataFrame:
+                             hot_buyers: int = recommend.CAPPED_HOT_BUYERS) -> DataFrame:
     """Nearest customers with every product above ``hot_buyers`` buyers kept out of the self join."""
     return recommend.similar_customers(recommend.interactions(_m(spark, path)), hot_buyers=hot_buyers, exact=False)
 

@@ -17,7 +17,8 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None, app_name: str = "marketlens") -> SparkSession:
+                  checkpoint_dir: str | None = None, app_name: str = "marketlens",
+                  driver_memory: str | None = None) -> SparkSession:
     """A session with the settings above.
 
     ``checkpoint_dir`` is applied only when the cluster names none, so a
@@ -28,6 +29,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         b = b.master(master)
     for k, v in SETTINGS.items():
         b = b.config(k, v)
+    if driver_memory:
+        b = b.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = b.getOrCreate()
