@@ -103,3 +103,20 @@ def order_time_column(orders: DataFrame) -> str:
     if c is None:
         raise ValueError(f"orders: no timestamp column among {ORDER_DATE_ALIASES}")
     return c
+
+
+def normalize_orders(orders: DataFrame) -> DataFrame:
+    """Standard order columns; the order time comes from the first timestamp alias present.
+
+    A missing payment method column loads as null.
+    """
+    ts = order_time_column(orders)
+    cols = orders.columns
+    return orders.select(
+        F.col("order_id").cast("bigint").alias("order_id"),
+        F.col("customer_id").cast("bigint").alias("customer_id"),
+        F.col("total_amount").cast("double").alias("total_amount"),
+        F.col("status").cast("string").alias("status"),
+        F.col(ts).cast("timestamp_ntz").alias("created_at"),
+        (F.col("payment_method") if "payment_method" in cols else F.lit(None)).cast("string").alias("payment_method"),
+    )
