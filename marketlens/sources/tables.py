@@ -128,8 +128,14 @@ def _base_of(spark: SparkSession, path: str) -> str | None:
     marker = os.path.join(path, "_BASE")
     if not _exists(spark, marker):
         return None
-    rows = spark.read.text(marker).collect()  # one line
-    return rows[0][0].strip() if rows else None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(marker)
+    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
+    try:
+        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return text.strip() or None
 
 
 def resolve_table(spark: SparkSession, path: str, name: str) -> str | None:
