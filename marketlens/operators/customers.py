@@ -96,6 +96,10 @@ def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 42, restarts: i
     """
     z = standardize(features, RFM)
     assembled = VectorAssembler(inputCols=[f"{c}_z" for c in RFM], outputCol="features").transform(z)
+    # Every k-means iteration is a job over the input's partitions; keep one per core, not per shuffle slot.
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    if assembled.rdd.getNumPartitions() > cores:
+        assembled = assembled.coalesce(cores)
     assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
     n = assembled.count()
     if n < k:
