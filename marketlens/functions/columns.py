@@ -74,11 +74,6 @@ def pct(num: Column, den: Column, default: float = 0.0) -> Column:
     return F.coalesce(F.try_divide(F.lit(100.0) * num.cast("double"), den.cast("double")), F.lit(default))
 
 
-def sig12(c: Column) -> Column:
-    """A double rounded to 12 significant digits, for tie detection."""
-    return F.format_string("%.11e", c).cast("double")
-
-
 def sig12_key(c: Column) -> Column:
     """An exact sort key for a positive double rounded to 12 significant digits.
 
