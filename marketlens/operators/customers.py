@@ -84,15 +84,15 @@ def standardize_rfm(m: Marketplace) -> DataFrame:
 
 
 def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 42, restarts: int = 5,
-                    max_iter: int = 200) -> DataFrame:
+                    max_iter: int = 200, tol: float = 1e-10) -> DataFrame:
     """Name k-means clusters of standardized RFM by descending mean monetary.
 
     ``features`` holds customer_id, recency, frequency, monetary. MLlib has
     no restart option, so several seeds are fitted on the persisted input
-    and the lowest within-cluster cost wins. With tolerance 0 a fit stops
-    only when no centre moves, so every point sits in the cluster whose
-    mean is nearest. Under k rows, the lowest customer_id is 'Premium' and
-    the rest 'Regular'.
+    and the lowest within-cluster cost wins. A fit stops only when no
+    centre moves by more than ``tol`` (far below the data's scale), so
+    every point sits in the cluster whose mean is nearest. Under k rows,
+    the lowest customer_id is 'Premium' and the rest 'Regular'.
     """
     z = standardize(features, RFM)
     assembled = VectorAssembler(inputCols=[f"{c}_z" for c in RFM], outputCol="features").transform(z)
@@ -109,7 +109,7 @@ def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 42, restarts: i
         ).select("customer_id", *RFM, "segment")
     best = None
     for i in range(restarts):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol="features",
+        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=tol, featuresCol="features",
                        predictionCol="cluster").fit(assembled)
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
