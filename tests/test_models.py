@@ -104,3 +104,12 @@ def test_forest_floor_and_holdout_error(spark):
         F.avg(F.abs(F.col("prev_units") - F.col("units"))).alias("naive"),
     ).first()
     assert errs.forest <= 1.1 * errs.naive
+
+
+def test_directory_defaults_and_segment_filter(spark):
+    m = _market(spark, [(1, 1, 10.0, "Delivered", T0, "UPI")], [(1, 1, None, None), (2, 2, "Ana", None)])
+    assignment = spark.createDataFrame([(1, "Regular", 10.0)], "customer_id bigint, segment string, clv double")
+    rows = {r.customer_id: tuple(r)[1:] for r in customers.customer_directory(m, assignment).collect()}
+    assert rows == {1: ("Customer #1", "N/A", "Regular", 10.0), 2: ("Ana", "N/A", "Inactive", 0.0)}
+    only = customers.customer_directory(m, assignment, segment="Inactive").collect()
+    assert [r.customer_id for r in only] == [2]

@@ -40,3 +40,15 @@ def test_vendor_accounts_blocked_only_while_pending_or_suspended(spark):
     )
     got = {r.user_id: (r.vendor_id, r.allowed) for r in scope.account_access(m).collect()}
     assert got == {1: (None, True), 2: (3, True), 3: (8, True), 4: (None, True), 5: (None, True), 6: (None, True)}
+
+
+def test_profile_by_login_account_takes_the_lowest_vendor_id(spark):
+    sellers = [(7, 2, "S", "O", None, None, None, None, "N", 12.5, "Active"),
+               (3, 2, "T", "P", None, None, None, None, "M", None, "Pending")]
+    m = _m(spark, sellers=sellers)
+    r = scope.vendor_profile(m, vendor_id=None, user_id=2).collect()
+    assert [(x.vendor_id, x.city, x.commission_percentage) for x in r] == [(3, None, None)]
+    assert scope.vendor_profile(m, vendor_id=None, user_id=99).count() == 0
+    no_city = Marketplace(tables={"sellers": m.sellers.drop("city", "commission_percentage")})
+    r = scope.vendor_profile(no_city, vendor_id=7).first()
+    assert (r.city, r.commission_percentage) == ("Unknown", 10.0)
