@@ -22,7 +22,8 @@ from marketlens.llm.license_texts import TEMPLATES
 # Any GRAM + WINDOW - 1 = 5 words in common share a fingerprint.
 GRAM = 3
 WINDOW = 3
-# Words that a passage may have inserted or left out and still be aligned.
+# Words that a passage may have inserted or left out and still be aligned: a
+# quarter of the template's, so that repeats of a short line stay apart, up to this.
 BAND = 12
 MIN_COVERAGE = 0.8
 
@@ -48,17 +49,17 @@ def winnow(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, grams[places]
 
 
-def align(template: np.ndarray, text: np.ndarray, diagonal: int) -> tuple[int, int, int]:
+def align(template: np.ndarray, text: np.ndarray, diagonal: int, band: int) -> tuple[int, int, int]:
     """Words matched by the best local alignment near ``diagonal``, and its first and end place in ``text``.
 
     A match scores 1 and each skipped or replaced word -0.5; cells further than
-    BAND from the diagonal are left out.
+    ``band`` from the diagonal are left out.
     """
     none = (0.0, 0, 0, 0)
     best, above = none, {}
     for i, word in enumerate(template.tolist()):
         row, left = {}, none
-        for j in range(max(0, i + diagonal - BAND), min(len(text), i + diagonal + BAND + 1)):
+        for j in range(max(0, i + diagonal - band), min(len(text), i + diagonal + band + 1)):
             before, up = above.get(j - 1, none), above.get(j, none)
             if text[j] == word:
                 here = (before[0] + 1, before[1] + 1, before[2] if before[1] else j, j + 1)
@@ -107,14 +108,15 @@ class LicenseIndex:
         found = []
         for number, offsets in diagonals.items():
             template, done = self._words[number], None
+            band = min(BAND, len(template) // 4)
             for diagonal in sorted(offsets):
                 # Alignments around nearby diagonals see the same passage.
-                if done is not None and diagonal - done <= BAND // 2:
+                if done is not None and diagonal - done <= band // 2:
                     continue
                 done = diagonal
-                low = max(0, diagonal - BAND)
-                part = words[low:max(0, diagonal + len(template) + BAND)]
-                matched, start, end = align(template, part, diagonal - low)
+                low = max(0, diagonal - band)
+                part = words[low:max(0, diagonal + len(template) + band)]
+                matched, start, end = align(template, part, diagonal - low, band)
                 if matched >= MIN_COVERAGE * len(template):
                     found.append((matched, low + start, low + end, number))
         kept: list[tuple] = []

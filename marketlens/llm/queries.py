@@ -10,7 +10,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.llm import bpe, decontamination, licenses, pii, quality, secrets, sharding, simhash
+from marketlens.llm import (
+    bpe, decontamination, language_model, licenses, pii, quality, repeats, secrets, sharding, simhash,
+)
 from marketlens.llm.common import read_table
 
 SHARDS = 24
@@ -61,3 +63,13 @@ def near_duplicates(spark: SparkSession, path: str) -> DataFrame:
 def secrets_found(spark: SparkSession, path: str) -> DataFrame:
     """Credentials, access keys and long hexadecimal keys in every document."""
     return secrets.secrets_report(read_table(spark, path, "documents"))
+
+
+def repeated_text(spark: SparkSession, path: str) -> DataFrame:
+    """How much of every document is long text that occurs elsewhere too, and what stays without it."""
+    return repeats.repeats_report(read_table(spark, path, "documents"))
+
+
+def document_likelihood(spark: SparkSession, path: str) -> DataFrame:
+    """How likely every document's text is under word counts and under the trained language model."""
+    return language_model.score_documents(read_table(spark, path, "documents"))
