@@ -25,7 +25,7 @@ from marketlens.llm.common import digest
 # How byte-level tokenizers cut a text into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Words kept with their ids; a full cache starts anew.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 CACHED_LENGTH = 64
 NEVER = 1 << 60
 
@@ -37,6 +37,21 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class _WordCache(dict):
+    """Ids of words, found when first asked for."""
+
+    def __init__(self, encode_word: Callable[[bytes], tuple[int, ...]]):
+        self.encode_word = encode_word
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self.encode_word(word.encode())
+        if len(word) <= CACHED_LENGTH:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class BytePairEncoder:
     """Encodes and decodes with a byte-level BPE definition in the tokenizers library's JSON format.
 
@@ -151,16 +166,8 @@ class BytePairEncoder:
         return tuple(ids[::-1])
 
     @cached_property
-    def _words(self) -> dict[str, tuple[int, ...]]:
-        return {}
-
-    def _word(self, word: str) -> tuple[int, ...]:
-        ids = self.encode_word(word.encode())
-        if len(word) <= CACHED_LENGTH:
-            if len(self._words) >= CACHED_WORDS:
-                self._words.clear()
-            self._words[word] = ids
-        return ids
+    def _words(self) -> _WordCache:
+        return _WordCache(self.encode_word)
 
     @cached_property
     def split_words(self) -> Callable[[str], list[str]]:
@@ -169,12 +176,11 @@ class BytePairEncoder:
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text; the strings of special tokens get their own ids."""
         parts = []
-        known = self._words.get
         for part in self.cut_special.split(text) if self.cut_special else [text]:
             if part in self.special:
                 parts.append(np.array([self.special[part]], np.int32))
             elif part:
-                found = (known(word) or self._word(word) for word in self.split_words(part))
+                found = map(self._words.__getitem__, self.split_words(part))
                 parts.append(np.fromiter(chain.from_iterable(found), np.int32))
         return np.concatenate(parts) if parts else np.empty(0, np.int32)
 
@@ -208,7 +214,9 @@ def decode_column(definition: str) -> Callable[[Column], Column]:
     """A column function from arrays of ids to texts. A null array gives an empty text."""
     def apply(ids: pa.Array) -> pa.Array:
         encoder = _encoder(definition)
-        return pa.array((encoder.decode(row.as_py() or ()) for row in ids), pa.string())
+        ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        flat = ids.flatten().to_numpy()
+        return pa.array((encoder.decode(flat[a:b].tolist()) for a, b in zip([0, *ends], ends)), pa.string())
 
     return F.arrow_udf(apply, "string")
 
