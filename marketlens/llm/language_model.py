@@ -167,17 +167,17 @@ def contexts(symbols: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndar
     words = np.flatnonzero(padded != SYMBOLS - 1)
     one, two, three = (padded[words - back] for back in (1, 2, 3))
     pairs = (one * 40_503 + two * 2_654_435_761) % (CLASS_ROWS - 1 - 3 * SYMBOLS)
-    rows = np.stack([np.zeros_like(one), 1 + one, 1 + SYMBOLS + two, 1 + 2 * SYMBOLS + three, 1 + 3 * SYMBOLS + pairs])
-    return padded[words], rows, one
+    rows = np.stack([1 + one, 1 + SYMBOLS + two, 1 + 2 * SYMBOLS + three, 1 + 3 * SYMBOLS + pairs])
+    return padded[words], rows.astype(np.int16), one
 
 
-def _softmax(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def _scores(table: np.ndarray, rows: np.ndarray, always: np.ndarray | float) -> np.ndarray:
+    """Sums of the feature rows, less each one's largest score."""
     scores = table[rows[0]]
     for row in rows[1:]:
         scores += table[row]
+    scores += always
     scores -= scores.max(axis=1, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
     return scores
 
 
@@ -187,7 +187,7 @@ def _targets(symbols: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.nd
     frequent = np.flatnonzero(symbols < HEAD)
     own = classes[frequent]
     pairs = (own * SYMBOLS + before[frequent]) % (SLOT_ROWS - HEAD_CLASSES)
-    return classes, frequent, np.stack([own, HEAD_CLASSES + pairs])
+    return classes, frequent, np.stack([own, HEAD_CLASSES + pairs]).astype(np.int16)
 
 
 class Trainer:
@@ -207,8 +207,15 @@ class Trainer:
 
     def _descend(self, which: int, rows: np.ndarray, target: np.ndarray) -> None:
         table, squares, seen = self.tables[which], self.squares[which], self.seen[which]
-        gradient = _softmax(table, rows)
+        gradient = np.exp(_scores(table, rows, table[0] if which == 0 else 0))
+        gradient /= gradient.sum(axis=1, keepdims=True)
         gradient[np.arange(len(target)), target] -= 1
+        if which == 0:
+            # Row 0 of the class table takes part in every word.
+            change = gradient.sum(axis=0)
+            squares[0] += np.square(change).mean()
+            table[0] -= RATE * change / np.sqrt(squares[0])
+            seen[0] += len(target)
         for row in rows:
             order = np.argsort(row, kind="stable")
             ranked = row[order]
@@ -234,18 +241,12 @@ CHANGES = pa.schema([("table", pa.int32()), ("block", pa.int32()), ("uses", pa.b
 def train_round(documents: DataFrame, vocabulary: Vocabulary, weights: Weights) -> Weights:
     """Every task takes gradient steps on its documents; each row's changes are averaged by the tasks' use of it."""
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, waiting, size = Trainer(weights), [], 0
+        trainer = Trainer(weights)
         for batch in batches:
-            for text in batch.column(0):
-                waiting.append(vocabulary.symbols(word_ids(text.as_py())))
-                size += len(waiting[-1])
-                if size >= BATCH:
-                    symbols, rows, before = contexts(waiting)
-                    for at in range(0, len(symbols), BATCH):
-                        trainer.step(symbols[at:at + BATCH], rows[:, at:at + BATCH], before[at:at + BATCH])
-                    waiting, size = [], 0
-        if waiting:
-            trainer.step(*contexts(waiting))
+            for group in _in_groups(batch.column(0)):
+                symbols, rows, before = contexts([vocabulary.symbols(ids) for ids in group])
+                for at in range(0, len(symbols), BATCH):
+                    trainer.step(symbols[at:at + BATCH], rows[:, at:at + BATCH], before[at:at + BATCH])
         for change in trainer.changes():
             yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(change, CHANGES)], schema=CHANGES)
 
@@ -275,23 +276,45 @@ SCORED = pa.schema([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base",
                     ("rare", pa.list_(pa.int64()))])
 
 
-def _score(ids: np.ndarray, vocabulary: Vocabulary, weights: Weights) -> tuple:
-    """SCORED of one text; ``rare`` lists the words whose counts and shares are still to be added."""
-    symbols, times = vocabulary.symbols(ids), vocabulary.counts(ids)
-    score = 0.0
-    all_symbols, all_rows, all_before = contexts([symbols])
+def _log10(table: np.ndarray, rows: np.ndarray, always: np.ndarray | float, target: np.ndarray) -> np.ndarray:
+    """Log10 of the softmax at each target."""
+    scores = _scores(table, rows, always)
+    own = scores[np.arange(len(target)), target].astype(np.float64)
+    return (own - np.log(np.exp(scores, out=scores).sum(axis=1))) / np.log(10)
+
+
+def _score(texts: list[np.ndarray], vocabulary: Vocabulary, weights: Weights) -> list[tuple]:
+    """SCORED of each text; ``rare`` lists the words whose counts and shares are still to be added."""
+    ids = np.concatenate(texts)
+    times, (symbols, rows, before) = vocabulary.counts(ids), contexts([vocabulary.symbols(ids_) for ids_ in texts])
+    logs = np.zeros(len(ids))
     for at in range(0, len(ids), BATCH):
-        part, rows, before = all_symbols[at:at + BATCH], all_rows[:, at:at + BATCH], all_before[at:at + BATCH]
-        classes, frequent, slot_rows = _targets(part, before)
-        score += np.log10(np.maximum(_softmax(weights.classes, rows)[np.arange(len(part)), classes], 1e-30), dtype=np.float64).sum()
+        part, own = symbols[at:at + BATCH], slice(at, at + BATCH)
+        classes, frequent, slot_rows = _targets(part, before[own])
+        logs[own] = _log10(weights.classes, rows[:, own], weights.classes[0], classes)
         if len(frequent):
-            own = _softmax(weights.slots, slot_rows)[np.arange(len(frequent)), part[frequent] % SLOTS]
-            score += np.log10(np.maximum(own, 1e-30), dtype=np.float64).sum()
+            logs[at + frequent] += _log10(weights.slots, slot_rows, 0, part[frequent] % SLOTS)
     known = times > 0
-    tail = known & (symbols >= HEAD)
+    tail = np.flatnonzero(known & (symbols >= HEAD))
     ending = ids[tail] & (ENDINGS - 1)
-    score += np.log10((1 - vocabulary.unknown_share[ending]) * times[tail] / vocabulary.ending_totals[ending]).sum()
-    return len(ids), int(known.sum()), float(np.log10(times[known] + 1.0).sum()), float(score), ids[~known]
+    logs[tail] += np.log10((1 - vocabulary.unknown_share[ending]) * times[tail] / vocabulary.ending_totals[ending])
+    starts = np.cumsum([0, *map(len, texts[:-1])])
+    sums = (np.add.reduceat(x, starts).tolist() for x in (known.astype(np.int64), np.log10(times + 1.0), logs))
+    rare = (text[~k] for text, k in zip(texts, np.split(known, starts[1:])))
+    return list(zip(map(len, texts), *sums, rare))
+
+
+def _in_groups(texts: pa.Array) -> Iterator[list[np.ndarray]]:
+    """Word ids of the texts, some at a time."""
+    group, size = [], 0
+    for text in texts:
+        group.append(word_ids(text.as_py()))
+        size += len(group[-1])
+        if size >= 16 * BATCH:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
 
 def score_documents(documents: DataFrame) -> DataFrame:
@@ -313,7 +336,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                rows = zip(*(_score(word_ids(t.as_py()), vocabulary, weights) for t in batch.column(1)))
+                rows = zip(*(row for group in _in_groups(batch.column(1)) for row in _score(group, vocabulary, weights)))
                 yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(list(c), f.type) for c, f in zip(rows, SCORED))],
                                                  names=["doc_id", *SCORED.names])
 
