@@ -80,11 +80,14 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float]) -> DataF
         (F.col("lo").isNull() | (F.col("v") >= F.col("lo")))
         & (F.col("hi").isNull() | (F.col("v") <= F.col("hi")))
     )
-    w = Window.partitionBy("t").orderBy("v")
-    ranked = inside.withColumn("r", F.col("below") + F.row_number().over(w) - 1)
-    picked = ranked.where((F.col("r") == F.col("k")) | (F.col("r") == F.col("k") + 1)).groupBy("t").agg(
-        F.max(F.when(F.col("r") == F.col("k"), F.col("v"))).alias("v0"),
-        F.max(F.when(F.col("r") == F.col("k") + 1, F.col("v"))).alias("v1"),
+    # Equal values are counted first, so that many of them are one row of the window.
+    counted = inside.groupBy("t", "v").agg(F.count(F.lit(1)).alias("c"), *(F.first(x).alias(x) for x in ("k", "frac", "below")))
+    w = Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumn("next", F.col("below") + F.sum("c").over(w)).withColumn("r", F.col("next") - F.col("c"))
+    holds = lambda rank: (F.col("r") <= rank) & (rank < F.col("next"))
+    picked = ranked.where(holds(F.col("k")) | holds(F.col("k") + 1)).groupBy("t").agg(
+        F.max(F.when(holds(F.col("k")), F.col("v"))).alias("v0"),
+        F.max(F.when(holds(F.col("k") + 1), F.col("v"))).alias("v1"),
         F.first("frac").alias("frac"),
     )
     interp = picked.select(

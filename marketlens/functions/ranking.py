@@ -61,6 +61,6 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
     # One row per partition: a bounded side, safe to broadcast.
     return (
         ranged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+        .withColumn(name, F.col("_offset") + F.col("_local"))
         .drop("_part", "_local", "_offset")
     )

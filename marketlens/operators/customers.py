@@ -98,9 +98,7 @@ def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 42, restarts: i
     assembled = VectorAssembler(inputCols=[f"{c}_z" for c in RFM], outputCol="features").transform(z)
     # Every k-means iteration is a job over the input's partitions; keep one per core, not per shuffle slot.
     cores = features.sparkSession.sparkContext.defaultParallelism
-    if assembled.rdd.getNumPartitions() > cores:
-        assembled = assembled.coalesce(cores)
-    assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
+    assembled = assembled.coalesce(cores).persist(StorageLevel.MEMORY_AND_DISK)
     n = assembled.count()
     if n < k:
         w = Window.orderBy("customer_id")
@@ -109,8 +107,13 @@ def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 42, restarts: i
         ).select("customer_id", *RFM, "segment")
     best = None
     for i in range(restarts):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=tol, featuresCol="features",
-                       predictionCol="cluster").fit(assembled)
+        limit = max_iter
+        while True:
+            model = KMeans(k=k, seed=seed + i, maxIter=limit, tol=tol, featuresCol="features",
+                           predictionCol="cluster").fit(assembled)
+            if model.summary.numIter < limit:
+                break
+            limit *= 4  # not settled yet
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, model)

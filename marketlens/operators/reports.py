@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import elapsed_days, is_valid_status, line_revenue, money, safe_ratio
 from marketlens.functions.ranking import top_k
 from marketlens.operators.catalog import is_low_stock
-from marketlens.operators.churn import churn_profile
+from marketlens.operators.churn import churn_profile_base
 from marketlens.operators.customers import lifecycle_kpis
 from marketlens.operators.vendors import vendor_fulfillment
 from marketlens.sources.tables import Marketplace
@@ -246,7 +246,7 @@ def customer_report_kpis(m: Marketplace, as_of) -> DataFrame:
 
 def customer_ledger(m: Marketplace, as_of, top: int = 10, inactive: int = 5,
                     profile: DataFrame | None = None) -> DataFrame:
-    p = churn_profile(m) if profile is None else profile
+    p = churn_profile_base(m) if profile is None else profile
     cols = [
         "customer_id", "name", F.col("frequency").alias("orders"), F.col("clv").alias("spend"),
         F.to_date("last_purchase").alias("last_active"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,7 +68,7 @@ def export_report(spark: SparkSession, m: Marketplace, kind: str, role: str, sta
     as_of = as_of or dt.datetime.combine(reports._day(end) + dt.timedelta(days=1), dt.time())
     tables = report_tables(m, kind, role, vendor_id, start, end, as_of)
     target = target or shared_dir(spark, "reports", f"{kind}-{role}-{vendor_id if role == 'vendor' else 'admin'}-"
-                                  f"{reports._day(start)}-{reports._day(end)}-{os.getpid()}-{id(m)}")
+                                  f"{reports._day(start)}-{reports._day(end)}-{uuid.uuid4().hex}")
     entity = "admin" if role == "admin" else str(vendor_id)
     period = f"{reports._day(start)} to {reports._day(end)}"
     counts = []

@@ -19,7 +19,7 @@ from marketlens.operators import catalog, churn, customers, edits, forecast, rec
 from marketlens.sources import normalize, snapshots
 from marketlens.streaming import jobs as streams
 from marketlens.plans import dashboard, export
-from marketlens.sources.tables import Marketplace, load_marketplace, load_summary
+from marketlens.sources.tables import Marketplace, load_marketplace, load_summary, read_table
 
 # Default report period and as-of dates used when a caller gives none.
 REPORT_START = dt.date(2026, 4, 1)
@@ -33,6 +33,11 @@ def _m(spark: SparkSession, path: str) -> Marketplace:
     return load_marketplace(spark, path)
 
 
+def _with_feed(spark: SparkSession, path: str, feed: str) -> Marketplace:
+    """The marketplace with a request feed that must be there: without it an edit would change nothing."""
+    return _m(spark, path).replace(**{feed: read_table(spark, path, feed)})
+
+
 # Loading and scoping
 
 
@@ -68,7 +73,10 @@ def vendor_scope(spark: SparkSession, path: str, vendor_id: int = DEFAULT_VENDOR
 
 def vendor_profile(spark: SparkSession, path: str, vendor_id: int | None = DEFAULT_VENDOR,
                    user_id: int | None = None) -> DataFrame:
-    return scope.vendor_profile(_m(spark, path), vendor_id, user_id)
+    """One vendor's profile; tables without a city or a commission get the shop's defaults."""
+    defaults = {"city": scope.DEFAULT_CITY, "commission_percentage": scope.DEFAULT_COMMISSION}
+    sellers = read_table(spark, path, "sellers", defaults=defaults)
+    return scope.vendor_profile(_m(spark, path).replace(sellers=sellers), vendor_id, user_id)
 
 
 def account_access(spark: SparkSession, path: str) -> DataFrame:
@@ -232,7 +240,7 @@ def churn_kpis(spark: SparkSession, path: str) -> DataFrame:
 
 
 def risk_distribution(spark: SparkSession, path: str) -> DataFrame:
-    return churn.risk_distribution(churn.churn_profile(_m(spark, path)))
+    return churn.risk_distribution(churn.churn_profile_base(_m(spark, path)))
 
 
 def churn_by_segment(spark: SparkSession, path: str) -> DataFrame:
@@ -240,11 +248,11 @@ def churn_by_segment(spark: SparkSession, path: str) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
-    return churn.top_customers(churn.churn_profile(_m(spark, path)), k)
+    return churn.top_customers(churn.churn_profile_base(_m(spark, path)), k)
 
 
 def clv_histogram(spark: SparkSession, path: str, bins: int = 30) -> DataFrame:
-    return churn.clv_histogram(churn.churn_profile(_m(spark, path)), bins)
+    return churn.clv_histogram(churn.churn_profile_base(_m(spark, path)), bins)
 
 
 def monthly_churn_triggers(spark: SparkSession, path: str) -> DataFrame:
@@ -264,11 +272,11 @@ def category_clv(spark: SparkSession, path: str, basis: str = "order_total") ->
 
 
 def clv_vs_frequency(spark: SparkSession, path: str) -> DataFrame:
-    return churn.clv_vs_frequency(churn.churn_profile(_m(spark, path)))
+    return churn.clv_vs_frequency(churn.churn_profile_base(_m(spark, path)))
 
 
 def acquisition_vs_churn(spark: SparkSession, path: str) -> DataFrame:
-    return churn.acquisition_vs_churn(churn.churn_profile(_m(spark, path)))
+    return churn.acquisition_vs_churn(churn.churn_profile_base(_m(spark, path)))
 
 
 # Forecasting
@@ -427,7 +435,7 @@ def save_snapshot(spark: SparkSession, path: str, target: str | None = None) ->
 
 def register_vendors(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Apply the pending sign-up applications and write the grown users and sellers tables."""
-    m = _m(spark, path)
+    m = _with_feed(spark, path, "seller_applications")
     result = edits.register_vendors(m)
     result.write(m, target)
     return result.report
@@ -435,7 +443,7 @@ def register_vendors(spark: SparkSession, path: str, target: str | None = None)
 
 def apply_status_changes(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Apply the requested status changes and write the updated sellers and products tables."""
-    m = _m(spark, path)
+    m = _with_feed(spark, path, "status_changes")
     result = edits.apply_status_changes(m)
     result.write(m, target)
     return result.report
@@ -457,10 +465,12 @@ def delete_vendors(spark: SparkSession, path: str, emails: DataFrame, target: st
 
 def clone_catalog(spark: SparkSession, path: str, vendor_id: int | None = None, n: int = 4,
                   target: str | None = None) -> DataFrame:
-    """Seed a vendor (by default the newest seller) with copies of n sampled products and their history."""
+    """Seed a vendor (by default the newest active seller) with copies of n sampled products and their history."""
     m = _m(spark, path)
     if vendor_id is None:
-        vendor_id = m.sellers.agg(F.max("vendor_id")).first()[0]
+        vendor_id = m.sellers.where("status = 'Active'").agg(F.max("vendor_id")).first()[0]
+        if vendor_id is None:
+            raise ValueError("no active seller to copy products to")
     result = edits.clone_catalog(m, vendor_id, n)
     result.write(m, target)
     return result.report

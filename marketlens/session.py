@@ -6,12 +6,14 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: naive timestamps in UTC, adaptive execution
 # (runtime broadcast of small join sides, skew-join splitting, partition
-# coalescing) and no web UI.
+# coalescing), stream state on disk instead of in memory, and no web UI.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

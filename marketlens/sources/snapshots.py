@@ -2,9 +2,9 @@
 
 Parquet has no multi-table transaction and Spark cannot overwrite a path it
 is reading, so edits never write in place: every save goes to a fresh
-folder, and a ``_SNAPSHOT_COMPLETE`` marker is created only after all
-tables are written. Readers accept a folder only when the marker exists, so
-an interrupted save leaves the previous snapshot as the current one.
+folder, with one marker created before the first table and one after the
+last. Readers refuse a folder that has only the first, so an interrupted save
+leaves the previous snapshot as the current one.
 """
 
 from __future__ import annotations
@@ -15,9 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.sources.tables import CORE, Marketplace, table_path
+from marketlens.sources.tables import CORE, MARKER, STARTED, Marketplace, table_path
 
-MARKER = "_SNAPSHOT_COMPLETE"
 BASE_FILE = "_BASE"
 
 
@@ -39,6 +38,11 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, "marketlens", *parts)
 
 
+def _mark(spark: SparkSession, folder: str, name: str) -> None:
+    fs, path = _fs(spark, os.path.join(folder, name))
+    fs.create(path, False).close()
+
+
 def new_snapshot_dir(spark: SparkSession, root: str | None = None) -> str:
     root = root or shared_dir(spark, "snapshots")
     return os.path.join(root, f"snapshot-{uuid.uuid4().hex}")
@@ -66,9 +70,10 @@ def save_snapshot(
     fs, tp = _fs(spark, target)
     if fs.exists(tp):
         raise ValueError(f"snapshot folder already exists: {target}")
+    _mark(spark, target, STARTED)
     for name in tables:
         m.table(name).write.mode("errorifexists").parquet(table_path(target, name))
-    fs.create(_fs(spark, os.path.join(target, MARKER))[1], False).close()
+    _mark(spark, target, MARKER)
     counts = [
         spark.read.parquet(table_path(target, n)).agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(n).alias("table_name"), "row_count")
@@ -100,9 +105,9 @@ def write_changes(spark: SparkSession, m: Marketplace, changed: dict[str, DataFr
     target = target or new_snapshot_dir(spark)
     if os.path.normpath(target) == os.path.normpath(m.path):
         raise ValueError("refusing to write changes into the folder they are read from")
+    _mark(spark, target, STARTED)
     for name, df in changed.items():
         df.write.mode("errorifexists").parquet(table_path(target, name))
     _write_text(spark, os.path.join(target, BASE_FILE), m.path)
-    fs, _ = _fs(spark, target)
-    fs.create(_fs(spark, os.path.join(target, MARKER))[1], False).close()
+    _mark(spark, target, MARKER)
     return target

@@ -87,6 +87,11 @@ def table_path(path: str, name: str) -> str:
     return os.path.join(path, f"{name}.parquet")
 
 
+# Files that a snapshot's writer creates before its first and after its last table.
+STARTED = "_SNAPSHOT_STARTED"
+MARKER = "_SNAPSHOT_COMPLETE"
+
+
 def _exists(spark: SparkSession, p: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(p)
@@ -139,10 +144,15 @@ def _base_of(spark: SparkSession, path: str) -> str | None:
 
 
 def resolve_table(spark: SparkSession, path: str, name: str) -> str | None:
-    """Path of a table in a snapshot folder, following layered snapshots to their base."""
+    """Path of a table in a snapshot folder, following layered snapshots to their base.
+
+    A snapshot whose writing began but did not end is refused.
+    """
     seen = set()
     while path and path not in seen:
         seen.add(path)
+        if _exists(spark, os.path.join(path, STARTED)) and not _exists(spark, os.path.join(path, MARKER)):
+            raise SchemaError(f"snapshot {path} was not written to its end")
         p = table_path(path, name)
         if _exists(spark, p):
             return p
@@ -150,14 +160,19 @@ def resolve_table(spark: SparkSession, path: str, name: str) -> str | None:
     return None
 
 
-def read_table(spark: SparkSession, path: str, name: str, required: bool = True) -> DataFrame:
-    """Read one table with its declared schema; an absent optional table is empty."""
+def read_table(spark: SparkSession, path: str, name: str, required: bool = True,
+               defaults: dict | None = None) -> DataFrame:
+    """Read one table with its declared schema; an absent optional table is empty.
+
+    ``defaults`` gives values for columns that the stored table may lack.
+    """
     p = resolve_table(spark, path, name)
     if p is None:
         if required:
             raise SchemaError(f"table {name}: not found at {table_path(path, name)}")
         return empty_table(spark, name)
-    defaults = {"status": "Active"} if name == "products" else None
+    if name == "products":
+        defaults = {"status": "Active", **(defaults or {})}
     return conform(spark.read.parquet(p), name, defaults)
 
 

@@ -20,12 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlens.functions.columns import is_valid_status, line_revenue, money
 from marketlens.sources.tables import SCHEMAS, _exists
 
-# How late a purchase may arrive relative to the newest one seen (rows come
-# up to 20 days after their neighbours).
-PURCHASE_LATENESS = "21 days"
-# How late a stock receipt may arrive; a repeat later than this is dropped as late.
-RECEIPT_LATENESS = "11 days"
-
 
 def stream_source(spark: SparkSession, path: str) -> str:
     """A folder streams every file in it; a single file is wrapped in a one-file glob."""
@@ -82,19 +76,17 @@ def _start(agg: DataFrame, log: UpsertLog, checkpoint: str, name: str) -> Stream
 
 def daily_sales_stream(spark: SparkSession, source: str, log: UpsertLog, checkpoint: str,
                        files_per_batch: int | None = None) -> StreamingQuery:
-    """Valid revenue and orders per calendar day, accepting rows up to 21 days late.
+    """Valid revenue and orders per calendar day, whenever the orders arrive.
 
-    Days are one-day event-time windows, so the watermark lets Spark drop
-    the state of days that can no longer change.
+    The state is one row per day, so it needs no watermark, which would drop
+    late orders.
     """
     orders = read_stream(spark, source, "purchases", files_per_batch).where(is_valid_status("status"))
     agg = (
-        orders.withColumn("_event", F.col("created_at").cast("timestamp"))
-        .withWatermark("_event", PURCHASE_LATENESS)
-        .groupBy(F.window("_event", "1 day").alias("_day"))
+        orders.groupBy(F.to_date("created_at").alias("order_date"))
         .agg(F.sum(money("total_amount")).alias("_rev"), F.count(F.lit(1)).alias("order_count"))
         .select(
-            F.to_date(F.col("_day.start")).alias("order_date"),
+            "order_date",
             F.col("_rev").cast("double").alias("revenue"),
             "order_count",
         )
@@ -118,15 +110,12 @@ def stock_receipts_stream(spark: SparkSession, source: str, log: UpsertLog, chec
                           files_per_batch: int | None = None) -> StreamingQuery:
     """Units received per product, each receipt id counted once across the whole stream.
 
-    A repeat is an identical row, so (receipt_id, received_at) identifies
-    it; Spark keeps seen ids until the watermark passes their time, and a
-    repeat arriving even later is dropped as late data.
+    The state store keeps every id seen, on local disk with its changes in the
+    checkpoint, so neither a late receipt nor a late repeat is miscounted.
     """
     receipts = read_stream(spark, source, "stock_receipts", files_per_batch)
     agg = (
-        receipts.withColumn("_event", F.col("received_at").cast("timestamp"))
-        .withWatermark("_event", RECEIPT_LATENESS)
-        .dropDuplicates(["receipt_id", "_event"])
+        receipts.dropDuplicates(["receipt_id"])
         .groupBy("product_id")
         .agg(
             F.count(F.lit(1)).alias("receipts"),

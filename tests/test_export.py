@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from marketlens.plans import export
+from marketlens.plans import export, jobs
 from marketlens.sources.tables import load_marketplace
 from tests.conftest import data_dir
 
@@ -31,3 +31,8 @@ def test_vendor_sales_package_is_scoped_and_labelled(spark, tmp_path):
     assert {r.product_id for r in products.select("product_id").collect()} <= own
     kpis = spark.read.parquet(f"{target}/kpis").first()
     assert kpis.title == "Sales Report" and kpis.period == "2026-04-01 to 2026-06-30"
+
+
+def test_repeated_exports_each_get_their_own_folder(spark):
+    for _ in range(10):
+        assert jobs.export_report(spark, data_dir("sf0.001"), kind="vendor").count() == 1

@@ -5,8 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.plans import jobs
 from marketlens.sources import snapshots
-from marketlens.sources.tables import SchemaError, load_marketplace, load_summary, table_path
+from marketlens.sources.tables import STARTED, SchemaError, load_marketplace, load_summary, table_path
 from tests.conftest import data_dir
 
 
@@ -47,7 +48,7 @@ def test_layered_snapshot_reads_changes_over_base(spark, tmp_path):
     target = str(tmp_path / "layer")
     snapshots.write_changes(spark, m, {"products": m.products.where("product_id > 10")}, target)
     assert snapshots.is_complete(spark, target)
-    assert sorted(f for f in os.listdir(target) if not f.startswith(".")) == ["_BASE", "_SNAPSHOT_COMPLETE", "products.parquet"]
+    assert sorted(f for f in os.listdir(target) if not f.startswith(".")) == ["_BASE", "_SNAPSHOT_COMPLETE", "_SNAPSHOT_STARTED", "products.parquet"]
     again = load_marketplace(spark, target)
     assert again.products.count() == m.products.where("product_id > 10").count()
     assert again.purchases.count() == m.purchases.count()
@@ -57,3 +58,23 @@ def test_snapshot_refuses_its_source_folder(spark):
     m = load_marketplace(spark, data_dir("sf0.001"))
     with pytest.raises(ValueError):
         snapshots.save_snapshot(spark, m, data_dir("sf0.001"))
+
+
+def test_an_interrupted_snapshot_is_refused(spark, tmp_path):
+    m = load_marketplace(spark, data_dir("sf0.001"))
+    target = tmp_path / "snapshot"
+    snapshots.save_snapshot(spark, m, str(target), ("sellers", "products"))
+    assert load_marketplace(spark, str(target)).sellers.count() == m.sellers.count()
+    unfinished = tmp_path / "unfinished"
+    (unfinished).mkdir()
+    (unfinished / STARTED).touch()
+    m.sellers.write.parquet(str(unfinished / "sellers.parquet"))
+    with pytest.raises(SchemaError, match="not written to its end"):
+        load_marketplace(spark, str(unfinished)).sellers.count()
+
+
+def test_vendor_profile_fills_absent_columns(spark, tmp_path):
+    sellers = load_marketplace(spark, data_dir("sf0.001")).sellers
+    sellers.drop("city", "commission_percentage").write.parquet(str(tmp_path / "sellers.parquet"))
+    row = jobs.vendor_profile(spark, str(tmp_path), vendor_id=1).first()
+    assert (row["city"], row["commission_percentage"]) == ("Unknown", 10.0)

@@ -74,3 +74,11 @@ def test_vendor_sales_counts_repeated_lines(spark, tmp_path):
         F.sum(F.col("quantity").cast("decimal(20,0)") * F.col("price_per_unit").cast("decimal(18,2)")).cast("double").alias("revenue"),
     )
     assert_same_rows(got.collect(), expected.collect())
+
+
+def test_rows_far_out_of_time_order_all_count(spark, tmp_path):
+    """Files dealt out by amount hold rows of all days."""
+    m = load_marketplace(spark, data_dir("odd"))
+    files = _split(spark, m.purchases, "total_amount", 6, str(tmp_path))
+    got = _run(spark, streams.daily_sales_stream, files, streams.DAILY_SALES_SCHEMA, ["order_date"])
+    assert_same_rows(got.collect(), sales.daily_sales(m).select(*streams.DAILY_SALES_SCHEMA.fieldNames()).collect())
