@@ -8,6 +8,7 @@ the exact similarity of five-word shingles, counted with repeats, decides.
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter, defaultdict
 from functools import cached_property, reduce
@@ -187,9 +188,9 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     found = []
     for ids, index in benchmark_passes(benchmark):
-        names = F.array(*map(F.lit, ids)) if len(ids) <= 1000 else F.from_json(F.lit(str(ids)), "array<bigint>")
+        names = F.from_json(F.lit(json.dumps(ids)), "array<bigint>")
         hits = documents.select("doc_id", F.inline(text_records(index.find, FIELDS)("text")))
-        found.append(hits.select("doc_id", F.get(names, F.col("item")).cast("bigint").alias("item_id"),
+        found.append(hits.select("doc_id", F.get(names, F.col("item")).alias("item_id"),
                                  "start", "end", "distance", "similarity"))
     empty = spark.createDataFrame([], "doc_id bigint, item_id bigint, start int, end int, distance int, similarity double")
     return reduce(DataFrame.unionByName, found) if found else empty
