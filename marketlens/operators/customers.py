@@ -205,3 +205,18 @@ def customer_directory(m: Marketplace, assignment: DataFrame, segment: str | Non
         F.coalesce("_spend", F.lit(0.0)).alias("spend"),
     )
     return out.where(F.col("segment") == F.lit(segment)) if segment is not None else out
+
+
+def churn_drift(m: Marketplace, before, after) -> DataFrame:
+    """Every customer's churn probability and band at two dates, and by how many bands it moved towards 'High'.
+
+    Each date sees only the purchases made up to then.
+    """
+    def run(as_of, prefix: str) -> DataFrame:
+        known = m.purchases.where(F.col("created_at") <= F.lit(as_of).cast("timestamp_ntz"))
+        return churn_score(rfm_as_of(m.replace(purchases=known), as_of)).select(
+            "customer_id", F.col("churn_probability").alias(f"{prefix}_probability"), F.col("risk_level").alias(f"{prefix}_band"))
+
+    level = lambda band: F.array_position(F.array(*map(F.lit, ("Low", "Medium", "High"))), F.col(band))
+    return run(before, "before").join(run(after, "after"), "customer_id").withColumn(
+        "band_change", (level("after_band") - level("before_band")).cast("int"))

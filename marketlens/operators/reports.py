@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import elapsed_days, is_valid_status, line_revenue, money, safe_ratio
-from marketlens.functions.ranking import top_k
+from marketlens.functions.ranking import ranked_within, top_k
 from marketlens.operators.catalog import is_low_stock
 from marketlens.operators.churn import churn_profile_base
 from marketlens.operators.customers import lifecycle_kpis
@@ -24,6 +24,8 @@ from marketlens.sources.tables import Marketplace
 REFUND_RATE = {"admin": 0.034, "vendor": 0.021}
 TAX_RATE = 0.18
 COST_RATIO = 0.70
+# The low-stock threshold of vendors that set none.
+DEFAULT_THRESHOLD = 25
 ALERT_LIMIT = 4
 NEW_CUSTOMER_DAYS = 30
 IDLE_DAYS = 30
@@ -180,15 +182,49 @@ def stock_ledger(m: Marketplace, start, end, receipts: DataFrame | None = None,
     )
 
 
+def _alert() -> F.Column:
+    return F.concat(
+        F.lit("SKU #"), F.col("product_id").cast("string"), F.lit(" ("), F.col("name"),
+        F.lit(") needs restocking soon. Current count: "), F.col("current_stock").cast("string"), F.lit("."),
+    )
+
+
 def restock_alerts(m: Marketplace, limit: int = ALERT_LIMIT) -> DataFrame:
     low = m.products.where(is_low_stock()).select("product_id", "name", "current_stock")
-    first = low.orderBy("product_id").limit(limit)
-    return first.select(
-        "product_id",
-        F.concat(
-            F.lit("SKU #"), F.col("product_id").cast("string"), F.lit(" ("), F.col("name"),
-            F.lit(") needs restocking soon. Current count: "), F.col("current_stock").cast("string"), F.lit("."),
-        ).alias("message"),
+    return low.orderBy("product_id").limit(limit).select("product_id", _alert().alias("message"))
+
+
+def vendor_stock_ledger(m: Marketplace, start, end) -> DataFrame:
+    """Every product's stock movement in the period, with its vendor."""
+    return stock_ledger(m, start, end).join(m.products.select("product_id", "vendor_id"), "product_id")
+
+
+def vendor_scoped_inventory(m: Marketplace, ledger: DataFrame, limit: int = ALERT_LIMIT,
+                            cost_ratio: float = COST_RATIO) -> DataFrame:
+    """The inventory report of every vendor at once: valuation, movement and the first alerts.
+
+    ``ledger`` is the result of ``vendor_stock_ledger``. A vendor whose
+    products all lack a threshold is judged by DEFAULT_THRESHOLD.
+    """
+    moved = ledger.groupBy("vendor_id").agg(*(F.sum(c).alias(c) for c in ("opening", "units_in", "units_out", "closing")))
+    bare = m.products.groupBy("vendor_id").agg(F.max("low_stock_threshold").isNull().alias("_bare"))
+    products = m.products.join(bare, "vendor_id").withColumn(
+        "low_stock_threshold", F.when(F.col("_bare"), F.lit(DEFAULT_THRESHOLD)).otherwise(F.col("low_stock_threshold")))
+    value = products.groupBy("vendor_id").agg(
+        F.count(F.lit(1)).alias("product_count"),
+        F.sum(F.col("current_stock").cast("decimal(20,0)") * money("price")).cast("double").alias("_value"),
+        F.count_if(is_low_stock()).alias("low_stock_count"),
+    )
+    first = ranked_within(products.where(is_low_stock()), ["vendor_id"], [F.col("product_id")], limit)
+    alerts = first.groupBy("vendor_id").agg(F.array_sort(F.collect_list(F.struct("rank", _alert().alias("text")))).alias("_alerts"))
+    zero = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    joined = m.sellers.select("vendor_id")
+    for part in (value, moved, alerts):
+        joined = joined.join(part, "vendor_id", "left")
+    return joined.select(
+        "vendor_id", zero("product_count"), (F.coalesce("_value", F.lit(0.0)) * F.lit(cost_ratio)).alias("stock_value"),
+        *map(zero, ("low_stock_count", "opening", "units_in", "units_out", "closing")),
+        F.coalesce(F.col("_alerts.text"), F.array().cast("array<string>")).alias("alerts"),
     )
 
 

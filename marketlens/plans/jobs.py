@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import catalog, churn, customers, edits, forecast, recommend, reports, sales, scope, vendors
+from marketlens.operators import audit, catalog, churn, customers, edits, forecast, recommend, reports, sales, scope, vendors
 from marketlens.sources import normalize, snapshots
 from marketlens.streaming import jobs as streams
 from marketlens.plans import dashboard, export
@@ -26,6 +26,7 @@ REPORT_START = dt.date(2026, 4, 1)
 REPORT_END = dt.date(2026, 6, 30)
 REPORT_AS_OF = dt.datetime(2026, 7, 6)
 SCORES_AS_OF = dt.datetime(2026, 7, 16)
+DRIFT_FROM = dt.datetime(2026, 4, 16)
 DEFAULT_VENDOR = 1
 
 
@@ -476,6 +477,34 @@ def clone_catalog(spark: SparkSession, path: str, vendor_id: int | None = None,
     return result.report
 
 
+# Reports that also store the rows behind them
+
+
+def _stored(spark: SparkSession, rows: DataFrame, target: str | None, name: str) -> DataFrame:
+    """Write ``rows`` to ``target``, by default a new shared folder, and read them back."""
+    target = target or snapshots.shared_dir(spark, "reports", f"{name}-{uuid.uuid4().hex}")
+    rows.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def vendor_scoped_inventory(spark: SparkSession, path: str, start=REPORT_START, end=REPORT_END,
+                            target: str | None = None) -> DataFrame:
+    """Every vendor's inventory report; the stock ledger behind it is written to ``target``."""
+    m = _m(spark, path)
+    return reports.vendor_scoped_inventory(m, _stored(spark, reports.vendor_stock_ledger(m, start, end), target, "stock-ledger"))
+
+
+def audit_marketplace(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Broken links and wrong order totals per check; the failing rows are written to ``target``."""
+    m = _m(spark, path)
+    return audit.summarize(m, _stored(spark, audit.failing_rows(m), target, "audit"))
+
+
+def customer_scores_drift(spark: SparkSession, path: str, before=DRIFT_FROM, after=SCORES_AS_OF) -> DataFrame:
+    """How every customer's churn band changed between two dates."""
+    return customers.churn_drift(_m(spark, path), before, after)
+
+
 # Streams
 
 
