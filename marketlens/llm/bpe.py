@@ -8,6 +8,7 @@ the whole word then give its ids, in time linear in the word for any input.
 
 from __future__ import annotations
 
+import gc
 import json
 from collections.abc import Callable
 from functools import cached_property
@@ -24,8 +25,8 @@ from marketlens.llm.common import digest
 
 # How byte-level tokenizers cut a text into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Words kept with their ids; a full cache starts anew.
-CACHED_WORDS = 600_000
+# Words kept with their ids; a full cache starts anew and falls back on the one before.
+CACHED_WORDS = 350_000
 CACHED_LENGTH = 64
 NEVER = 1 << 60
 
@@ -42,11 +43,13 @@ class _WordCache(dict):
 
     def __init__(self, encode_word: Callable[[bytes], tuple[int, ...]]):
         self.encode_word = encode_word
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = self.encode_word(word.encode())
+        ids = self.older.get(word) or self.encode_word(word.encode())
         if len(word) <= CACHED_LENGTH:
             if len(self) >= CACHED_WORDS:
+                self.older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
@@ -203,7 +206,12 @@ def encode_column(definition: str) -> Callable[[Column], Column]:
     """A column function from texts to arrays of ids. A null or empty text has no ids."""
     def apply(texts: pa.Array) -> pa.Array:
         encoder = _encoder(definition)
-        ids = [encoder.encode(text.as_py() or "") for text in texts]
+        # Encoding leaves no reference cycles, and looking for them in the large caches takes long.
+        gc.disable()
+        try:
+            ids = [encoder.encode(text.as_py() or "") for text in texts]
+        finally:
+            gc.enable()
         offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
 
