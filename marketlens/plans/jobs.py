@@ -15,7 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import audit, catalog, churn, customers, edits, forecast, recommend, reports, sales, scope, vendors
+from marketlens.operators import (
+    audit, catalog, churn, customers, edits, forecast, portals, recommend, reports, retention, sales, scope, vendors,
+)
 from marketlens.sources import normalize, snapshots
 from marketlens.streaming import jobs as streams
 from marketlens.plans import dashboard, export
@@ -27,6 +29,7 @@ REPORT_END = dt.date(2026, 6, 30)
 REPORT_AS_OF = dt.datetime(2026, 7, 6)
 SCORES_AS_OF = dt.datetime(2026, 7, 16)
 DRIFT_FROM = dt.datetime(2026, 4, 16)
+CHURN_AS_OF = dt.datetime(2026, 5, 1)
 DEFAULT_VENDOR = 1
 
 
@@ -505,6 +508,29 @@ def customer_scores_drift(spark: SparkSession, path: str, before=DRIFT_FROM, aft
     return customers.churn_drift(_m(spark, path), before, after)
 
 
+def vendor_payouts(spark: SparkSession, path: str) -> DataFrame:
+    """Every vendor's monthly payment statement."""
+    return portals.vendor_payouts(_m(spark, path))
+
+
+def bought_together(spark: SparkSession, path: str) -> DataFrame:
+    """For every product, the products most typically bought in the same orders."""
+    return portals.bought_together(_m(spark, path))
+
+
+def vendor_portals(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Every vendor's portal figures; the tables behind them are written below ``target``."""
+    m = _m(spark, path)
+    target = target or snapshots.shared_dir(spark, "reports", f"portals-{uuid.uuid4().hex}")
+    stored = {name: _stored(spark, rows, os.path.join(target, name), name) for name, rows in portals.portal_tables(m).items()}
+    return portals.vendor_portals(m, stored)
+
+
+def predict_churn(spark: SparkSession, path: str, as_of: dt.datetime = CHURN_AS_OF) -> DataFrame:
+    """Every customer's trained probability of not ordering in the next 60 days."""
+    return retention.predict_churn(_m(spark, path), as_of)
+
+
 # Streams
 
 
