@@ -110,6 +110,18 @@ def payment_split(m: Marketplace, start, end, tax: float = TAX_RATE) -> DataFram
     )
 
 
+def stock_and_sales(m: Marketplace, start, end, cost_ratio: float = COST_RATIO) -> DataFrame:
+    """Every product with its stock, its value at cost, and the units sold in the period at today's price."""
+    sold = period_lines(m, start, end).groupBy("product_id").agg(F.sum("quantity").alias("_units"))
+    units = F.coalesce("_units", F.lit(0)).cast("bigint")
+    return m.products.join(sold, "product_id", "left").select(
+        "product_id", "name", "category", units.alias("units"), (units * F.col("price")).alias("revenue"),
+        "current_stock", "low_stock_threshold",
+        (F.col("current_stock") <= F.col("low_stock_threshold")).alias("low_stock"),
+        (F.col("current_stock") * F.lit(cost_ratio) * F.col("price")).alias("stock_value"),
+    )
+
+
 def period_growth(m: Marketplace, start, end) -> DataFrame:
     s, e = _day(start), _day(end)
     span = (e - s).days + 1

@@ -581,3 +581,17 @@ def export_report(spark: SparkSession, path: str, kind: str = "sales", role: str
                   vendor_id: int | None = None, start=REPORT_START, end=REPORT_END,
                   target: str | None = None) -> DataFrame:
     return export.export_report(spark, _m(spark, path), kind, role, start, end, vendor_id, target=target)
+
+
+def reports_on_drifted_tables(spark: SparkSession, products: DataFrame, lines: DataFrame, orders: DataFrame,
+                              start=REPORT_START, end=REPORT_END, target: str | None = None,
+                              allow_drifted_names: bool = False) -> DataFrame:
+    """Write the sales and inventory packages of exported tables; returns stock and sales per product.
+
+    The packages go to the folders ``sales`` and ``inventory`` below ``target``.
+    """
+    m = normalize.open_export(products, lines, orders, allow_drifted_names)
+    target = target or snapshots.shared_dir(spark, "reports", f"export-{uuid.uuid4().hex}")
+    for kind in export.VENDOR_KINDS:
+        export.export_report(spark, m, kind, "admin", start, end, target=os.path.join(target, kind))
+    return reports.stock_and_sales(m, start, end)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.sources.tables import SCHEMAS, Marketplace, conform, empty_table
+
 # Accepted column names for each standard product column, in order of preference.
 PRODUCT_ALIASES = {
     "name": ["name", "product_name", "title", "product_title"],
@@ -56,7 +58,7 @@ def normalize_products(products: DataFrame) -> DataFrame:
         F.col(picked["name"]).cast("string").alias("name"),
         F.col(picked["category"]).cast("string").alias("category"),
         (F.col("description") if "description" in cols else F.lit(None)).cast("string").alias("description"),
-        F.col("price").cast("double").alias("price"),
+        (F.col("price") if "price" in cols else F.lit(None)).cast("double").alias("price"),
         F.col(picked["current_stock"]).cast("bigint").alias("current_stock"),
         threshold.alias("low_stock_threshold"),
         (F.col("status") if "status" in cols else F.lit(DEFAULT_PRODUCT_STATUS)).cast("string").alias("status"),
@@ -120,3 +122,19 @@ def normalize_orders(orders: DataFrame) -> DataFrame:
         F.col(ts).cast("timestamp_ntz").alias("created_at"),
         (F.col("payment_method") if "payment_method" in cols else F.lit(None)).cast("string").alias("payment_method"),
     )
+
+
+def open_export(products: DataFrame, lines: DataFrame, orders: DataFrame,
+                allow_drifted_names: bool = False) -> Marketplace:
+    """A marketplace of three exported tables; all other tables are empty.
+
+    Columns must have their standard names unless ``allow_drifted_names``
+    lets the accepted aliases and defaults stand in.
+    """
+    spark = products.sparkSession
+    tables = {name: empty_table(spark, name) for name in SCHEMAS}
+    given = {"products": products, "order_lines": lines, "purchases": orders}
+    if allow_drifted_names:
+        given = {"order_lines": resolve_item_price(lines, products), "products": normalize_products(products),
+                 "purchases": normalize_orders(orders)}
+    return Marketplace(tables=tables | {name: conform(table, name) for name, table in given.items()})

@@ -2,7 +2,11 @@
 
 import datetime as dt
 
+import pytest
+
+from marketlens.plans import jobs
 from marketlens.sources import normalize
+from marketlens.sources.tables import SchemaError
 
 
 def test_product_aliases_and_defaults(spark):
@@ -39,3 +43,33 @@ def test_order_time_alias(spark):
     )
     r = normalize.normalize_orders(df).first()
     assert r.created_at == dt.datetime(2026, 1, 2, 3, 4, 5) and r.payment_method is None
+
+
+def _export(spark):
+    """A made-up export with other names than the standard ones and no line price."""
+    products = spark.createDataFrame(
+        [(1, 7, "Toys", "Kite", 2.5, 30), (2, 7, None, "Yo-yo", 4.0, 3)],
+        "product_id bigint, vendor_id bigint, type string, title string, price double, qty bigint")
+    lines = spark.createDataFrame([(1, 1, 7, 2), (1, 1, 7, 2), (2, 1, 7, 5)],
+                                  "order_id bigint, product_id bigint, vendor_id bigint, quantity bigint")
+    orders = spark.createDataFrame(
+        [(1, 5, 9.5, "Cancelled", dt.datetime(2026, 4, 1)), (2, 5, 9.5, None, dt.datetime(2026, 7, 1))],
+        "order_id bigint, customer_id bigint, total_amount double, status string, order_time timestamp_ntz")
+    return products, lines, orders
+
+
+def test_reports_on_an_export_with_other_names(spark, tmp_path):
+    got = jobs.reports_on_drifted_tables(spark, *_export(spark), target=str(tmp_path), allow_drifted_names=True)
+    rows = {r.product_id: r for r in got.collect()}
+    assert (rows[1].units, rows[1].revenue, rows[1].low_stock) == (4, 10.0, False)
+    assert (rows[2].units, rows[2].revenue, rows[2].low_stock) == (0, 0.0, True)
+    assert spark.read.parquet(str(tmp_path / "sales" / "products")).count() == 1
+    assert spark.read.parquet(str(tmp_path / "inventory" / "ledger")).count() == 2
+
+
+def test_other_names_need_permission_and_a_price(spark):
+    products, lines, orders = _export(spark)
+    with pytest.raises(SchemaError):
+        jobs.reports_on_drifted_tables(spark, products, lines, orders)
+    with pytest.raises(ValueError, match="price"):
+        jobs.reports_on_drifted_tables(spark, products.drop("price"), lines, orders, allow_drifted_names=True)
