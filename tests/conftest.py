@@ -21,7 +21,7 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="marketlens-test-")
-    s = build_session("local[8]", 8, checkpoint_dir=os.path.join(scratch, "checkpoints"))
+    s = build_session("local[8]", 8, checkpoint_dir=os.path.join(scratch, "checkpoints"), driver_memory="10g")
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
