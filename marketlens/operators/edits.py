@@ -10,6 +10,7 @@ with ordered windows per entity instead of a driver-side loop.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,6 +44,11 @@ def _one(df: DataFrame, col: str, alias: str) -> DataFrame:
     return df.agg(F.coalesce(F.max(col), F.lit(0)).alias(alias))
 
 
+def _named(m: Marketplace, key: str, *tables: str) -> DataFrame:
+    """Every value of ``key`` in any of the tables."""
+    return reduce(DataFrame.unionByName, (m.table(name).select(key) for name in tables))
+
+
 def register_vendors(m: Marketplace, applications: DataFrame | None = None) -> EditResult:
     """Accept complete applications with a new email; append vendor accounts and Pending sellers.
 
@@ -185,13 +191,14 @@ def clone_catalog(m: Marketplace, vendor_id: int, n: int = 4, seed: int = 42) ->
     Products are sampled by a seeded hash of their id. Copied lines move to
     the new product ids and the target vendor; copied orders get new ids
     and totals recomputed from the copied lines only; reviews follow
-    their product. New ids continue after each table's current maximum.
+    their product. New ids continue after the highest that any table names,
+    so copies never inherit the lines or reviews of deleted products.
     """
     if vendor_id is None:
         raise ValueError("vendor_id is required")
     rank_key = F.xxhash64(F.lit(seed), F.col("product_id"))
     picked = m.products.orderBy(rank_key, F.col("product_id")).limit(n)
-    pmax = _one(m.products, "product_id", "_pmax")
+    pmax = _one(_named(m, "product_id", "products", "order_lines", "reviews"), "product_id", "_pmax")
     prod_map = global_rank(picked.select("product_id"), [F.col("product_id")], "_i").crossJoin(F.broadcast(pmax)).select(
         F.col("product_id").alias("_old"), (F.col("_pmax") + F.col("_i")).alias("_new")
     )
@@ -201,7 +208,7 @@ def clone_catalog(m: Marketplace, vendor_id: int, n: int = 4, seed: int = 42) ->
           for c in SCHEMAS["products"].fieldNames()]
     )
     lines = m.order_lines.join(prod_map, m.order_lines.product_id == prod_map._old)
-    omax = _one(m.purchases, "order_id", "_omax")
+    omax = _one(_named(m, "order_id", "purchases", "order_lines"), "order_id", "_omax")
     order_map = global_rank(lines.select("order_id").distinct(), [F.col("order_id")], "_i").crossJoin(F.broadcast(omax)).select(
         F.col("order_id").alias("_oold"), (F.col("_omax") + F.col("_i")).alias("_onew")
     )
