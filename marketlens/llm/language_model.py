@@ -1,14 +1,16 @@
 """A hashed maximum-entropy language model, trained and applied where the documents lie.
 
-A word's probability is that of its class, times its own within the class. The
-HEAD most frequent words form small classes by rank, and both factors are
-softmaxes over features of the words before. All other words are classed by
-their endings. Within such a class a word has its share of the training counts,
-and all unknown words together are one further word, with the share of words
-that occurred once.
-
-Tables that every task holds have a fixed largest size. The counts of rarer
-words stay distributed and are joined to the documents that use them.
+A word's probability is that of its class, times those of the steps that lead to
+it within the class. Each factor is a small softmax over features of the words
+before. The HEAD most frequent words form classes by rank, one step deep. All
+other words are classed by their endings, and each class is a tree over the
+words' hashes with about as many leaves as there are training words. Words that
+meet in a leaf have their shares of its training counts. All unknown words of a
+class together are one further word, with the share of words that occurred once.
+
+The trees and the rows of hashed features grow with the training words. The
+counts of rarer words stay distributed and are joined to the documents that use
+them.
 """
 
 from __future__ import annotations
@@ -23,19 +25,25 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.common import MIX
 from marketlens.session import ensure_checkpoint_dir
 
 HEAD, SLOTS, ENDINGS = 1024, 32, 32
 HEAD_CLASSES = HEAD // SLOTS
 CLASSES = HEAD_CLASSES + ENDINGS
 SYMBOLS = HEAD + ENDINGS + 1  # the last stands before a text's first word
-# Rows of the two weight tables; features beyond share rows by hash.
-CLASS_ROWS = SLOT_ROWS = 1 << 14
+# Rows of the class table for frequent words and pairs of classes. Rarer words
+# share further rows by hash, at least one for WORDS_PER_ROW training words.
+CLASS_ROWS = 1 << 14
+LEAST_ROWS, WORDS_PER_ROW = 1 << 14, 32
 # The most frequent words whose counts every task holds.
 KNOWN = 500_000
 ROUNDS = 2
 BATCH = 2048
 RATE = 0.2
+# Squared gradients that a row starts with. Rows shared by hash serve many rare
+# contexts, each of which should move them little.
+FIRST_SQUARES, FIRST_SHARED = 1e-4, 1.0
 BLOCK = 256
 CACHED_WORDS = 300_000
 
@@ -81,6 +89,16 @@ def count_words(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(count, "word bigint, times bigint").groupBy("word").agg(F.sum("times").alias("times"))
 
 
+def tree_levels(leaves: int) -> list[tuple[int, int, int]]:
+    """(nodes, children of each, leaves under each child) from the classes of endings down; both are powers of two."""
+    levels, under = [], 1
+    while under * ENDINGS < leaves:
+        children = min(SLOTS, leaves // ENDINGS // under)
+        levels.append((leaves // under // children, children, under))
+        under *= children
+    return levels[::-1]
+
+
 @dataclass
 class Vocabulary:
     """What all tasks know of the training counts."""
@@ -94,6 +112,30 @@ class Vocabulary:
     rare_below: int  # words counted less often are not in ``words``
     ending_totals: np.ndarray  # training words in each class of endings
     unknown_share: np.ndarray
+    leaves: np.ndarray  # training words in each leaf, class by class
+    priors: np.ndarray  # log counts of the children of each frequent class and tree node
+
+    @property
+    def row_bits(self) -> int:
+        """Log2 of the rows that hashed features share in each weight table."""
+        return (max(LEAST_ROWS, self.distinct // WORDS_PER_ROW) - 1).bit_length()
+
+    def leaf(self, ids: np.ndarray) -> np.ndarray:
+        """Leaf of each word that is not among the most frequent."""
+        below = len(self.leaves) // ENDINGS
+        return (ids & (ENDINGS - 1)) * below + (ids // ENDINGS & (below - 1))
+
+    def steps(self, symbols: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The steps within classes to all words: place of the word, node (a row of ``priors``) and child taken."""
+        places = np.flatnonzero(symbols < HEAD)
+        found = [(places, symbols[places] // SLOTS, symbols[places] % SLOTS)]
+        places = np.flatnonzero(symbols >= HEAD)
+        leaf, first = self.leaf(ids[places]), HEAD_CLASSES
+        for nodes, children, under in tree_levels(len(self.leaves)):
+            child = leaf // under
+            found.append((places, first + child // children, child % children))
+            first += nodes
+        return tuple(map(np.concatenate, zip(*found)))
 
     def symbols(self, ids: np.ndarray) -> np.ndarray:
         """Rank of frequent words, else HEAD plus the class of the ending."""
@@ -137,8 +179,22 @@ def gather_vocabulary(counts: DataFrame) -> Vocabulary:
         totals[row["ending"]], once[row["ending"]] = row["times"], row["once"]
     np.subtract.at(totals, words[top] & (ENDINGS - 1), times[top])
     np.subtract.at(once, words[top] & (ENDINGS - 1), times[top] == 1)
-    return Vocabulary(sum(b["times"] for b in bands), sum(b["words"] for b in bands), words, times, words[top], ranks,
-                      rare_below, totals, (once + 1) / (totals + 2))
+    distinct = sum(b["words"] for b in bands)
+    made = Vocabulary(sum(b["times"] for b in bands), distinct, words, times, words[top], ranks, rare_below, totals,
+                      (once + 1) / (totals + 2), np.zeros(max(2 * ENDINGS, 1 << distinct.bit_length() - 1 if distinct else 0), np.int64), np.empty(0))
+    low_bits = F.col("word").bitwiseAND(F.lit(len(made.leaves) - 1)).alias("low_bits")
+    table = counts.groupBy(low_bits).agg(F.sum("times").alias("times")).toArrow()
+    made.leaves[made.leaf(table["low_bits"].to_numpy())] = table["times"].to_numpy()
+    np.subtract.at(made.leaves, made.leaf(words[top]), times[top])
+
+    frequent = np.zeros(HEAD, np.int64)
+    frequent[ranks] = times[top]
+    children = [frequent.reshape(HEAD_CLASSES, SLOTS)]
+    for nodes, width, under in tree_levels(len(made.leaves)):
+        children.append(np.pad(made.leaves.reshape(nodes, width, under).sum(axis=2), ((0, 0), (0, SLOTS - width))))
+    children = np.concatenate(children)
+    made.priors = np.where(children > 0, np.log(np.maximum(children, 1)), -30).astype(np.float32)
+    return made
 
 
 @dataclass
@@ -151,27 +207,49 @@ class Weights:
     @classmethod
     def from_counts(cls, vocabulary: Vocabulary) -> Weights:
         """The model that knows only how frequent words are."""
-        made = cls(np.zeros((CLASS_ROWS, CLASSES), np.float32), np.zeros((SLOT_ROWS, SLOTS), np.float32))
+        rows = 1 << vocabulary.row_bits
+        made = cls(np.zeros((CLASS_ROWS + rows, CLASSES), np.float32), np.zeros((rows, SLOTS), np.float32))
         times = np.zeros(HEAD)
         times[vocabulary.ranks] = vocabulary.times[np.searchsorted(vocabulary.words, vocabulary.head)]
         times = times.reshape(HEAD_CLASSES, SLOTS)
         made.classes[0] = np.log(np.concatenate([times.sum(axis=1), vocabulary.ending_totals]) + 0.5)
-        made.slots[:HEAD_CLASSES] = np.where(times > 0, np.log(np.maximum(times, 1)), -30)
         return made
 
 
-def contexts(symbols: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Symbols of all texts' words, with the rows of their class features and the symbols before them."""
-    start = np.full(3, SYMBOLS - 1)
-    padded = np.concatenate([x for text in symbols for x in (start, text)])
-    words = np.flatnonzero(padded != SYMBOLS - 1)
-    one, two, three = (padded[words - back] for back in (1, 2, 3))
-    pairs = (one * 40_503 + two * 2_654_435_761) % (CLASS_ROWS - 1 - 3 * SYMBOLS)
-    rows = np.stack([1 + one, 1 + SYMBOLS + two, 1 + 2 * SYMBOLS + three, 1 + 3 * SYMBOLS + pairs])
-    return padded[words], rows.astype(np.int16), one
-
-
-def _scores(table: np.ndarray, rows: np.ndarray, always: np.ndarray | float) -> np.ndarray:
+@dataclass
+class Words:
+    """Words in order, with what is known of the words before each."""
+
+    ids: np.ndarray
+    symbols: np.ndarray
+    rows: np.ndarray  # of the class features
+    before: np.ndarray  # symbol of the word before
+    id_before: np.ndarray
+
+    def __getitem__(self, part: slice) -> Words:
+        return Words(self.ids[part], self.symbols[part], self.rows[:, part], self.before[part], self.id_before[part])
+
+
+def contexts(texts: list[np.ndarray], vocabulary: Vocabulary) -> Words:
+    """All texts' words. Each word before counts as itself, and the last two also as a pair of symbols."""
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    places = np.arange(lengths.sum()) + 3 * np.repeat(np.arange(1, len(texts) + 1), lengths)
+    ids = np.zeros(lengths.sum() + 3 * len(texts), np.int64)
+    ids[places] = np.concatenate(texts)
+    symbols = np.full(len(ids), SYMBOLS - 1)
+    symbols[places] = vocabulary.symbols(ids[places])
+    rows = []
+    for back in range(3):
+        # Other bits of the hash for each distance.
+        shared = CLASS_ROWS + (ids >> 5 + 15 * back & (1 << vocabulary.row_bits) - 1)
+        rare = (symbols >= HEAD) & (symbols < SYMBOLS - 1)
+        rows.append(np.where(rare, shared, 1 + back * SYMBOLS + symbols)[places - 1 - back])
+    one, two = symbols[places - 1], symbols[places - 2]
+    rows.append(1 + 3 * SYMBOLS + (one * 40_503 + two * 2_654_435_761) % (CLASS_ROWS - 1 - 3 * SYMBOLS))
+    return Words(ids[places], symbols[places], np.stack(rows), one, ids[places - 1])
+
+
+def _scores(table: np.ndarray, rows: np.ndarray, always: np.ndarray) -> np.ndarray:
     """Sums of the feature rows, less each one's largest score."""
     scores = table[rows[0]]
     for row in rows[1:]:
@@ -181,33 +259,36 @@ def _scores(table: np.ndarray, rows: np.ndarray, always: np.ndarray | float) ->
     return scores
 
 
-def _targets(symbols: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class of each word, places of frequent words, and the rows of their slot features."""
-    classes = np.where(symbols < HEAD, symbols // SLOTS, symbols - HEAD + HEAD_CLASSES)
-    frequent = np.flatnonzero(symbols < HEAD)
-    own = classes[frequent]
-    pairs = (own * SYMBOLS + before[frequent]) % (SLOT_ROWS - HEAD_CLASSES)
-    return classes, frequent, np.stack([own, HEAD_CLASSES + pairs]).astype(np.int16)
+def _classes(symbols: np.ndarray) -> np.ndarray:
+    return np.where(symbols < HEAD, symbols // SLOTS, symbols - HEAD + HEAD_CLASSES)
+
+
+def _step_rows(nodes: np.ndarray, places: np.ndarray, words: Words, bits: int) -> np.ndarray:
+    """Rows for each node with the symbol before, and with the very word before."""
+    nodes = nodes.astype(np.uint64) * MIX
+    mixed = np.stack([nodes + words.before[places].astype(np.uint64), nodes ^ words.id_before[places].view(np.uint64)])
+    mixed ^= mixed >> np.uint64(31)
+    return (mixed * MIX >> np.uint64(64 - bits)).astype(np.int64)
 
 
 class Trainer:
     """Gradient steps on one task's documents, with a step size for each row that shrinks with its gradients."""
 
-    def __init__(self, weights: Weights):
-        self.start = weights
+    def __init__(self, weights: Weights, vocabulary: Vocabulary):
+        self.start, self.vocabulary = weights, vocabulary
         self.tables = [weights.classes.copy(), weights.slots.copy()]
-        self.squares = [np.full(len(t), 1e-4, np.float32) for t in self.tables]
+        self.squares = [np.full(len(t), FIRST_SHARED, np.float32) for t in self.tables]
+        self.squares[0][:CLASS_ROWS] = FIRST_SQUARES
         self.seen = [np.zeros(len(t), np.float32) for t in self.tables]
 
-    def step(self, symbols: np.ndarray, rows: np.ndarray, before: np.ndarray) -> None:
-        classes, frequent, slot_rows = _targets(symbols, before)
-        self._descend(0, rows, classes)
-        if len(frequent):
-            self._descend(1, slot_rows, symbols[frequent] % SLOTS)
+    def step(self, words: Words) -> None:
+        self._descend(0, words.rows, self.tables[0][0], _classes(words.symbols))
+        places, nodes, children = self.vocabulary.steps(words.symbols, words.ids)
+        self._descend(1, _step_rows(nodes, places, words, self.vocabulary.row_bits), self.vocabulary.priors[nodes], children)
 
-    def _descend(self, which: int, rows: np.ndarray, target: np.ndarray) -> None:
+    def _descend(self, which: int, rows: np.ndarray, always: np.ndarray, target: np.ndarray) -> None:
         table, squares, seen = self.tables[which], self.squares[which], self.seen[which]
-        gradient = np.exp(_scores(table, rows, table[0] if which == 0 else 0))
+        gradient = np.exp(_scores(table, rows, always))
         gradient /= gradient.sum(axis=1, keepdims=True)
         gradient[np.arange(len(target)), target] -= 1
         if which == 0:
@@ -217,8 +298,9 @@ class Trainer:
             table[0] -= RATE * change / np.sqrt(squares[0])
             seen[0] += len(target)
         for row in rows:
-            order = np.argsort(row, kind="stable")
-            ranked = row[order]
+            # Row and place in one number sort faster than by argsort.
+            ranked = np.sort(row * len(row) + np.arange(len(row)))
+            ranked, order = np.divmod(ranked, len(row))
             first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
             own = ranked[first]
             change = np.add.reduceat(gradient[order], first, axis=0)
@@ -241,12 +323,12 @@ CHANGES = pa.schema([("table", pa.int32()), ("block", pa.int32()), ("uses", pa.b
 def train_round(documents: DataFrame, vocabulary: Vocabulary, weights: Weights) -> Weights:
     """Every task takes gradient steps on its documents; each row's changes are averaged by the tasks' use of it."""
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer = Trainer(weights)
+        trainer = Trainer(weights, vocabulary)
         for batch in batches:
             for group in _in_groups(batch.column(0)):
-                symbols, rows, before = contexts([vocabulary.symbols(ids) for ids in group])
-                for at in range(0, len(symbols), BATCH):
-                    trainer.step(symbols[at:at + BATCH], rows[:, at:at + BATCH], before[at:at + BATCH])
+                words = contexts(group, vocabulary)
+                for at in range(0, len(words.ids), BATCH):
+                    trainer.step(words[at:at + BATCH])
         for change in trainer.changes():
             yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(change, CHANGES)], schema=CHANGES)
 
@@ -273,10 +355,10 @@ def train_round(documents: DataFrame, vocabulary: Vocabulary, weights: Weights)
 
 
 SCORED = pa.schema([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()),
-                    ("rare", pa.list_(pa.int64()))])
+                    ("rare", pa.list_(pa.int64())), ("shares", pa.list_(pa.float64()))])
 
 
-def _log10(table: np.ndarray, rows: np.ndarray, always: np.ndarray | float, target: np.ndarray) -> np.ndarray:
+def _log10(table: np.ndarray, rows: np.ndarray, always: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Log10 of the softmax at each target."""
     scores = _scores(table, rows, always)
     own = scores[np.arange(len(target)), target].astype(np.float64)
@@ -284,24 +366,29 @@ def _log10(table: np.ndarray, rows: np.ndarray, always: np.ndarray | float, targ
 
 
 def _score(texts: list[np.ndarray], vocabulary: Vocabulary, weights: Weights) -> list[tuple]:
-    """SCORED of each text; ``rare`` lists the words whose counts and shares are still to be added."""
-    ids = np.concatenate(texts)
-    times, (symbols, rows, before) = vocabulary.counts(ids), contexts([vocabulary.symbols(ids_) for ids_ in texts])
-    logs = np.zeros(len(ids))
+    """SCORED of each text.
+
+    ``rare`` lists the words whose counts are still to be added, and ``shares``
+    the log10 probability within the class that each has for one count.
+    """
+    words = contexts(texts, vocabulary)
+    ids, symbols = words.ids, words.symbols
+    times, logs, within = vocabulary.counts(ids), np.zeros(len(ids)), np.zeros(len(ids))
     for at in range(0, len(ids), BATCH):
-        part, own = symbols[at:at + BATCH], slice(at, at + BATCH)
-        classes, frequent, slot_rows = _targets(part, before[own])
-        logs[own] = _log10(weights.classes, rows[:, own], weights.classes[0], classes)
-        if len(frequent):
-            logs[at + frequent] += _log10(weights.slots, slot_rows, 0, part[frequent] % SLOTS)
+        part, own = words[at:at + BATCH], slice(at, at + BATCH)
+        logs[own] = _log10(weights.classes, part.rows, weights.classes[0], _classes(part.symbols))
+        places, nodes, children = vocabulary.steps(part.symbols, part.ids)
+        steps = _log10(weights.slots, _step_rows(nodes, places, part, vocabulary.row_bits), vocabulary.priors[nodes], children)
+        within[own] = np.bincount(places, steps, len(part.ids))
+    tail = np.flatnonzero(symbols >= HEAD)
+    within[tail] += np.log10((1 - vocabulary.unknown_share[ids[tail] & (ENDINGS - 1)])
+                             / np.maximum(vocabulary.leaves[vocabulary.leaf(ids[tail])], 1))
     known = times > 0
-    tail = np.flatnonzero(known & (symbols >= HEAD))
-    ending = ids[tail] & (ENDINGS - 1)
-    logs[tail] += np.log10((1 - vocabulary.unknown_share[ending]) * times[tail] / vocabulary.ending_totals[ending])
+    logs += np.where(known, within + np.where(symbols >= HEAD, np.log10(np.maximum(times, 1)), 0), 0)
     starts = np.cumsum([0, *map(len, texts[:-1])])
     sums = (np.add.reduceat(x, starts).tolist() for x in (known.astype(np.int64), np.log10(times + 1.0), logs))
-    rare = (text[~k] for text, k in zip(texts, np.split(known, starts[1:])))
-    return list(zip(map(len, texts), *sums, rare))
+    rare, shares = ([x[~k] for x, k in zip(np.split(column, starts[1:]), np.split(known, starts[1:]))] for column in (ids, within))
+    return list(zip(map(len, texts), *sums, rare, shares))
 
 
 def _in_groups(texts: pa.Array) -> Iterator[list[np.ndarray]]:
@@ -342,17 +429,17 @@ def score_documents(documents: DataFrame) -> DataFrame:
 
     # Rows are numbered once they are stored, so that the numbers stay the same.
     scored = (documents.select("doc_id", "text")
-              .mapInArrow(score, "doc_id bigint, n_tokens bigint, n_known bigint, base double, score double, rare array<bigint>")
+              .mapInArrow(score, "doc_id bigint, n_tokens bigint, n_known bigint, base double, score double, "
+                               "rare array<bigint>, shares array<double>")
               .checkpoint().withColumn("row", F.monotonically_increasing_id()))
     ending = F.col("word").bitwiseAND(F.lit(ENDINGS - 1)).cast("int")
     shares = F.array(*map(F.lit, vocabulary.unknown_share.tolist()))
-    totals = F.array(*map(F.lit, vocabulary.ending_totals.tolist()))
     times = F.coalesce("times", F.lit(0))
-    share = F.when(times > 0, (1 - F.get(shares, ending)) * times / F.get(totals, ending)).otherwise(F.get(shares, ending))
-    rare = (scored.select("row", F.explode("rare").alias("word"))
+    share = F.when(times > 0, F.col("share") + F.log10(times)).otherwise(F.log10(F.get(shares, ending)))
+    rare = (scored.select("row", F.inline(F.arrays_zip(F.col("rare").alias("word"), F.col("shares").alias("share"))))
             .join(counts.where(F.col("times") < vocabulary.rare_below), "word", "left")
             .groupBy("row").agg(F.sum((times > 0).cast("bigint")).alias("more_known"), F.sum(F.log10(times + 1)).alias("more_base"),
-                                F.sum(F.log10(share)).alias("more_score")))
+                                F.sum(share).alias("more_score")))
     zero = lambda name: F.coalesce(name, F.lit(0))
     unit = float(np.log10(vocabulary.total + vocabulary.distinct + 1))
     return scored.join(rare, "row", "left").select(

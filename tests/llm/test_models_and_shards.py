@@ -55,6 +55,20 @@ def test_training_learns_what_follows_what(spark, monkeypatch):
     assert trained > held() + 0.5
 
 
+def test_training_tells_words_apart_beyond_the_most_frequent(spark, monkeypatch):
+    """Made-up pairs of words, all equally frequent: the first of a pair settles the second."""
+    draw, rows = random.Random(4), []
+    pairs = 2 * language_model.HEAD
+    for i in range(1400):
+        firsts = [draw.randrange(pairs) for _ in range(100)]
+        rows.append((i, " ".join(f"a{n}xx b{n}xx" for n in firsts)))
+    held = lambda: language_model.score_documents(table(spark, rows)).where("held_out").selectExpr("sum(score) / sum(n_tokens)").first()[0]
+    trained = held()
+    monkeypatch.setattr(language_model, "ROUNDS", 0)
+    # One class of endings holds all rarer words, so only steps within it can tell them apart.
+    assert trained > held() + 0.6
+
+
 def test_pipeline_keeps_clean_documents_and_applies_every_stage(spark, tmp_path):
     draw = random.Random(9)
     clean = [(i, prose(draw, 150, "abcdefghijklm")) for i in range(20)]
