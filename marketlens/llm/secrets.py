@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import digest, spans_text, text_record, text_records
+from marketlens.llm.common_words import COMMON_WORDS
 
 # Kinds that a fixed format defines, in report order, and the kind that only
 # the guess cost admits.
@@ -36,16 +37,10 @@ MIN_ACCESS = 16
 # Ten to this many guesses make a value a secret; ordinary words stay below.
 MIN_COST = 10.0
 
-# Words that people put into passwords, most common first: a word's rank is its cost.
-COMMON_WORDS = """
-password admin welcome letmein qwerty monkey dragon master login football baseball sunshine princess shadow
-superman michael jennifer jordan hunter killer summer winter spring autumn secret test guest user root default
-changeme example sample dummy placeholder your insert value string none null true false token key api access
-house love angel computer internet server database manager system hello world money freedom whatever
-""".split()
 KEYBOARD = ["1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz"]
 DATE = re.compile(r"(?:19|20)[0-9]{2}(?:[-/.]?[01][0-9](?:[-/.]?[0-3][0-9])?)?|[0-3][0-9][-/.]?[01][0-9][-/.]?(?:19|20)?[0-9]{2}")
 DATE_COST = math.log10(365 * 120)
+# A word's rank is its cost.
 WORD_COST = {word: math.log10(rank + 1) for rank, word in enumerate(COMMON_WORDS, 1)}
 LONGEST_WORD = max(map(len, COMMON_WORDS))
 NEXT_KEYS = {a + b for row in KEYBOARD for line in (row, row[::-1]) for a, b in zip(line, line[1:])}
@@ -113,7 +108,7 @@ def find_secrets(text: str) -> list[tuple]:
         start, end = m.span(m.lastindex)
         while place < len(known) and known[place][0] < end:
             reach, place = max(reach, known[place][1]), place + 1
-        if reach <= start and end - start >= MIN_VALUE and re.search("[0-9]", m[m.lastindex]):
+        if reach <= start and end - start >= MIN_VALUE:
             if (cost := guess_cost(m[m.lastindex])) >= MIN_COST:
                 found.append((GUESSED, start, end, cost))
     order = [*BASE_KINDS, GUESSED]
