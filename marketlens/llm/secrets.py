@@ -28,7 +28,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 # Wider credential contexts, whose values are reported only if hard to guess.
 CREDENTIAL = re.compile(
-    r"""(?:pwd|pass ?phrase|pass ?code|pass ?word|credentials?|private_?key|access_?key|auth|bearer|secret|token)"""
+    r"""(?:pwd|pass ?phrase|pass ?code|pass ?word|passwd|credentials?|(?:private|access|api|secret)_?key|auth|bearer|secret|token)"""
     r"""["']?(?: +is)? *[:= ] *(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]+))""", re.ASCII | re.IGNORECASE)
 # Every credential context holds one of these, which is quick to rule out.
 CONTEXT_PARTS = ["pass", "pwd", "secret", "token", "key", "credential", "auth", "bearer"]
