@@ -25,7 +25,14 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+IBAN_START = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9]{4})")
+# Account numbers of countries that IBAN_LENGTHS does not name.
+IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL SD FK", 19: "MK SI", 20: "AT BA EE KZ LT LU XK MN", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL OM SO", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 SOCIAL_SECURITY = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 
 # The score of a confirmed span, and the words within CONTEXT_CHARS before or
@@ -47,6 +54,15 @@ CONTEXT_STEP = 0.25
 FIELDS = {"kind": "string", "start": "int", "end": "int", "score": "double"}
 
 
+def _iban_of_length(length: int) -> re.Pattern:
+    groups, rest = divmod(length - 4, 4)
+    last = f" ?[A-Z0-9]{{{rest}}}" if rest else ""
+    return re.compile(f"[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}{last}(?![A-Za-z0-9])")
+
+
+IBANS = {country: _iban_of_length(length) for country, length in IBAN_LENGTHS.items()}
+
+
 def luhn(digits: str) -> bool:
     total = 0
     for place, digit in enumerate(reversed(digits)):
@@ -87,8 +103,9 @@ def confirmed(text: str) -> Iterator[tuple[str, int, int]]:
     for m in PHONE.finditer(text):
         if 8 <= sum(c.isdigit() for c in m[0]) <= 15:
             yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if 15 <= len(plain := m[0].replace(" ", "")) <= 34 and mod_97(plain):
+    for start in IBAN_START.finditer(text):
+        m = IBANS.get(start[1], IBAN).match(text, start.start())
+        if m and 15 <= len(plain := m[0].replace(" ", "")) <= 34 and mod_97(plain):
             yield "iban", *m.span()
     for m in SOCIAL_SECURITY.finditer(text):
         yield "social_security", *m.span()
