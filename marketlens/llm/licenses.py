@@ -2,7 +2,8 @@
 
 Winnowed fingerprints of the templates form an inverted index. Fingerprints
 that a document shares with a template propose where it may lie, and a banded
-alignment of words reports how much of the template is there, and where.
+alignment of words reports how much of the template is there, and where. Words
+that a template has in braces must all be there, with none between them.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ BAND = 12
 MIN_COVERAGE = 0.8
 
 WORDS = re.compile(r"[^\W_]+")
+NAMING = re.compile(r"\{([^{}]*)\}")
 FIELDS = {"license": "string", "coverage": "double", "start": "int", "end": "int"}
 
 
@@ -35,6 +37,12 @@ def word_hashes(words: list[str]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def holds(words: np.ndarray, phrases: list[np.ndarray]) -> bool:
+    """Whether each phrase stands in ``words`` without other words in between."""
+    return all(len(phrase) <= len(words) and (np.lib.stride_tricks.sliding_window_view(words, len(phrase)) == phrase).all(axis=1).any()
+               for phrase in phrases)
+
+
 def winnow(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the word runs that are the smallest of some WINDOW neighbours."""
     grams = ngram_hashes(hashes, GRAM)
@@ -85,6 +93,10 @@ class LicenseIndex:
     def _words(self) -> list[np.ndarray]:
         return [word_hashes(WORDS.findall(text.lower())) for _, text in self.templates]
 
+    @cached_property
+    def _naming(self) -> list[list[np.ndarray]]:
+        return [[word_hashes(WORDS.findall(part.lower())) for part in NAMING.findall(text)] for _, text in self.templates]
+
     @cached_property
     def _postings(self) -> tuple[np.ndarray, dict[int, list[tuple[int, int]]]]:
         postings = defaultdict(list)
@@ -116,8 +128,10 @@ class LicenseIndex:
                 done = diagonal
                 low = max(0, diagonal - band)
                 part = words[low:max(0, diagonal + len(template) + band)]
+                if not holds(part, self._naming[number]):
+                    continue
                 matched, start, end = align(template, part, diagonal - low, band)
-                if matched >= MIN_COVERAGE * len(template):
+                if matched >= MIN_COVERAGE * len(template) and holds(part[start:end], self._naming[number]):
                     found.append((matched, low + start, low + end, number))
         kept: list[tuple] = []
         for match in sorted(found, key=lambda m: (-m[0], m[3], m[1])):
