@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -9,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.sources.snapshots import shared_dir
+
 MIX = np.uint64(0x9E3779B97F4A7C15)
 ARROW_TYPES = {
     "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(),
@@ -20,6 +23,13 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{name}.parquet")
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written once to the cluster's shared folder and read back, so that a lost executor repeats little."""
+    folder = shared_dir(rows.sparkSession, "corpus", uuid.uuid4().hex)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def text_record(function: Callable[[str], tuple], fields: dict[str, str]) -> Callable[[Column], Column]:
     """A column function that turns each text into one struct of ``fields``; a null text counts as empty."""
     kinds = [ARROW_TYPES[kind] for kind in fields.values()]

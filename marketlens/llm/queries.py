@@ -11,12 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.llm import (
-    bpe, decontamination, language_model, licenses, pii, quality, repeats, secrets, sharding, simhash,
+    alignment, bpe, conversations, decontamination, language_model, licenses, line_dedup, pii, quality, repeats, secrets,
+    sharding, simhash,
 )
 from marketlens.llm.common import read_table
 
 SHARDS = 24
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def tokenizer_definition(folder: str | None = None) -> str:
@@ -25,6 +27,12 @@ def tokenizer_definition(folder: str | None = None) -> str:
         return file.read()
 
 
+def piece_model(folder: str | None = None) -> bytes:
+    """The SentencePiece model, from ``folder`` or the one TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL), "rb") as file:
+        return file.read()
+
+
 def benchmark_leaks(spark: SparkSession, path: str) -> DataFrame:
     """Benchmark items found in documents, to keep test questions out of training."""
     return decontamination.benchmark_leaks(read_table(spark, path, "documents"), read_table(spark, path, "benchmark"))
@@ -73,3 +81,19 @@ def repeated_text(spark: SparkSession, path: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, path: str) -> DataFrame:
     """How likely every document's text is under word counts and under the trained language model."""
     return language_model.score_documents(read_table(spark, path, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer line up in every document."""
+    return alignment.alignment_report(read_table(spark, path, "documents"), tokenizer_definition(), piece_model())
+
+
+def repeated_lines(spark: SparkSession, path: str) -> DataFrame:
+    """How many lines of every document an earlier one holds already, and what stays without them."""
+    return line_dedup.line_report(read_table(spark, path, "documents"))
+
+
+def shared_beginnings(spark: SparkSession, path: str) -> DataFrame:
+    """Every beginning that conversations share, with the tokens saved by keeping it once."""
+    return conversations.prefix_report(conversations.with_shared_openings(
+        conversations.conversation_paths(read_table(spark, path, "conversations"))))
