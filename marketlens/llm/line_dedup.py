@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import digest
+from marketlens.llm.common import digest, stored
 
 BLANK = " \t\n\x0b\x0c\r"
 # Shorter lines are never removed: code points, blanks at both ends left out.
@@ -60,7 +60,7 @@ def keep_bitmaps(documents: DataFrame) -> DataFrame:
     document with the smallest id that holds it (a null id is the smallest),
     however often it occurs there.
     """
-    lines = _lines(documents)
+    lines = stored(_lines(documents))  # Read several times below, while the texts are cut into lines once.
     frequent = _frequent(lines)
     is_frequent = F.col("line_hash").isin(frequent) if frequent else F.lit(False)
     key = ["line_hash", "check"]
