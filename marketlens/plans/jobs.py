@@ -402,14 +402,13 @@ def recommend_products(spark: SparkSession, path: str) -> DataFrame:
 
 
 def similar_customers(spark: SparkSession, path: str) -> DataFrame:
-    """Exact three nearest customers by purchase cosine."""
-    return recommend.similar_customers(recommend.interactions(_m(spark, path)), exact=True)
+    """The three nearest customers of every customer by purchase cosine."""
+    return recommend.similar_customers(recommend.interactions(_m(spark, path)))
 
 
-def capped_similar_customers(spark: SparkSession, path: str,
-                             hot_buyers: int = recommend.CAPPED_HOT_BUYERS) -> DataFrame:
-    """Nearest customers with every product above ``hot_buyers`` buyers kept out of the self join."""
-    return recommend.similar_customers(recommend.interactions(_m(spark, path)), hot_buyers=hot_buyers, exact=False)
+def winback_offers(spark: SparkSession, path: str) -> DataFrame:
+    """Up to five products for every customer who has not ordered for 60 days."""
+    return recommend.winback_offers(_m(spark, path))
 
 
 def product_features(spark: SparkSession, path: str) -> DataFrame:
