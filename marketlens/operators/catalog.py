@@ -16,16 +16,18 @@ def search_products(
     query: str | None = None,
     vendor: str | None = None,
     category: str | None = None,
+    regex: bool = True,
 ) -> DataFrame:
     """Products matching all given filters, with their vendor's business name.
 
     ``query`` is trimmed, lower-cased and searched as a regular expression
-    anywhere in the lower-cased name. ``vendor`` is a business name that
+    anywhere in the lower-cased name, or literally with ``regex=False``. ``vendor`` is a business name that
     resolves to the lowest vendor_id carrying exactly that name.
     """
     p = m.products
     if query is not None:
-        p = p.where(F.lower("name").rlike(query.strip().lower()))
+        name, wanted = F.lower("name"), query.strip().lower()
+        p = p.where(name.rlike(wanted) if regex else name.contains(wanted))
     if category is not None:
         p = p.where(F.col("category") == F.lit(category))
     if vendor is not None:

@@ -1,8 +1,8 @@
 """Batch edits of the catalogue and vendor tables.
 
-Each edit takes a DataFrame of requests and returns the new versions of the
-tables it changes plus a per-request report; ``write`` persists the
-changed tables as a layered snapshot, never into the folder being read.
+Each edit takes a DataFrame of requests and returns the rows it adds to and
+removes from tables, plus a report; ``write`` persists just these rows as
+a snapshot layered on the one being read, which stays as it is.
 Requests that must be applied in order (status changes) are resolved
 with ordered windows per entity instead of a driver-side loop.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import line_revenue
 from marketlens.functions.ranking import global_rank
 from marketlens.sources.snapshots import write_changes
-from marketlens.sources.tables import SCHEMAS, Marketplace
+from marketlens.sources.tables import SCHEMAS, Delta, Marketplace
 
 NEW_VENDOR_STATUS = "Pending"
 NEW_VENDOR_COMMISSION = 10.0
@@ -33,11 +33,19 @@ PRODUCT_STATES = ["Active", "Disabled"]
 
 @dataclass
 class EditResult:
+    """An edit of ``before``: a report, and the rows that come and go in each table."""
+
+    before: Marketplace
     report: DataFrame
-    changed: dict[str, DataFrame]
+    deltas: dict[str, Delta]
+
+    @property
+    def changed(self) -> dict[str, DataFrame]:
+        """The edited tables as a whole."""
+        return {name: delta.apply(self.before.table(name)) for name, delta in self.deltas.items()}
 
     def write(self, m: Marketplace, target: str | None = None) -> str:
-        return write_changes(m.spark, m, self.changed, target)
+        return write_changes(m.spark, m, self.deltas, target)
 
 
 def _one(df: DataFrame, col: str, alias: str) -> DataFrame:
@@ -93,10 +101,7 @@ def register_vendors(m: Marketplace, applications: DataFrame | None = None) -> E
         "city", "state", F.lit(NEW_VENDOR_COMMISSION).alias("commission_percentage"),
         F.lit(NEW_VENDOR_STATUS).alias("status"),
     )
-    return EditResult(report, {
-        "users": m.users.unionByName(new_users.select(*SCHEMAS["users"].fieldNames())),
-        "sellers": m.sellers.unionByName(new_sellers.select(*SCHEMAS["sellers"].fieldNames())),
-    })
+    return EditResult(m, report, {"users": Delta(new_users), "sellers": Delta(new_sellers)})
 
 
 def _apply_in_order(reqs: DataFrame, current: DataFrame, entity: str, targets: list[str],
@@ -153,21 +158,20 @@ def apply_status_changes(m: Marketplace, changes: DataFrame | None = None) -> Ed
         F.lit("unknown_id").alias("result"), "requested_at",
     )
     full = v.unionByName(p).unionByName(other)
-    sellers = m.sellers.join(
-        _final_status(full, "vendor").withColumnRenamed("entity_id", "vendor_id"), "vendor_id", "left"
-    ).withColumn("status", F.coalesce("_new", "status")).select(*SCHEMAS["sellers"].fieldNames())
-    prods = m.products.join(
-        _final_status(full, "product").withColumnRenamed("entity_id", "product_id"), "product_id", "left"
-    ).withColumn("status", F.coalesce("_new", "status")).select(*SCHEMAS["products"].fieldNames())
+    changed = {}
+    for table, entity, key in (("sellers", "vendor", "vendor_id"), ("products", "product", "product_id")):
+        final = _final_status(full, entity).withColumnRenamed("entity_id", key)
+        rows = m.table(table).join(final, key).withColumn("status", F.col("_new")).select(*SCHEMAS[table].fieldNames())
+        changed[table] = Delta(rows, final.select(key))
     report = full.select("change_id", "entity", "entity_id", "old_status", "new_status", "result")
-    return EditResult(report, {"sellers": sellers, "products": prods})
+    return EditResult(m, report, changed)
 
 
 def delete_products(m: Marketplace, ids: DataFrame) -> EditResult:
     """Remove products by id; order lines and reviews keep every row."""
     gone = ids.select(F.col("product_id").cast("bigint").alias("product_id")).distinct()
-    kept = m.products.join(gone, "product_id", "left_anti").select(*SCHEMAS["products"].fieldNames())
-    return EditResult(kept, {"products": kept})
+    delta = Delta(deleted=gone)
+    return EditResult(m, delta.apply(m.products), {"products": delta})
 
 
 def delete_vendors(m: Marketplace, emails: DataFrame) -> EditResult:
@@ -179,9 +183,8 @@ def delete_vendors(m: Marketplace, emails: DataFrame) -> EditResult:
     report = users_gone.select(F.lit("users").alias("table_name"), F.col("user_id").alias("removed_id")).unionByName(
         sellers_gone.select(F.lit("sellers").alias("table_name"), F.col("vendor_id").alias("removed_id"))
     )
-    return EditResult(report, {
-        "users": m.users.join(users_gone.select("user_id"), "user_id", "left_anti"),
-        "sellers": m.sellers.join(sellers_gone.select("vendor_id"), "vendor_id", "left_anti"),
+    return EditResult(m, report, {
+        "users": Delta(deleted=users_gone.select("user_id")), "sellers": Delta(deleted=sellers_gone.select("vendor_id")),
     })
 
 
@@ -234,9 +237,6 @@ def clone_catalog(m: Marketplace, vendor_id: int, n: int = 4, seed: int = 42) ->
         .unionByName(new_orders.select(F.lit("purchases").alias("table_name"), F.col("order_id").alias("new_id")))
         .unionByName(new_reviews.select(F.lit("reviews").alias("table_name"), F.col("review_id").alias("new_id")))
     )
-    return EditResult(report, {
-        "products": m.products.unionByName(new_products),
-        "order_lines": m.order_lines.unionByName(new_lines),
-        "purchases": m.purchases.unionByName(new_orders),
-        "reviews": m.reviews.unionByName(new_reviews),
+    return EditResult(m, report, {
+        "products": Delta(new_products), "order_lines": Delta(new_lines), "purchases": Delta(new_orders), "reviews": Delta(new_reviews),
     })

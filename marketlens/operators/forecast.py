@@ -170,11 +170,15 @@ def replenishment(m: Marketplace, factor: float = REORDER_FACTOR, limit: int | N
     return out.orderBy("product_id").limit(limit) if limit is not None else out
 
 
-def vendor_projection(m: Marketplace, lift: float = VENDOR_LIFT) -> DataFrame:
-    """Score from fulfilment rate, else rating x 20, plus a lift, clamped to [50, 100]."""
+def vendor_projection(m: Marketplace, lift: float = VENDOR_LIFT, limit: int | None = None) -> DataFrame:
+    """Score from fulfilment rate, else rating x 20, plus a lift, clamped to [50, 100].
+
+    With a limit, only the vendors with the lowest ids.
+    """
+    sellers = m.sellers.select("vendor_id", "business_name")
     base = F.coalesce(F.col("fulfillment_rate"), F.col("avg_rating") * 20)
     return (
-        m.sellers.select("vendor_id", "business_name")
+        (sellers if limit is None else sellers.orderBy("vendor_id").limit(limit))
         .join(vendor_fulfillment(m).select("vendor_id", "fulfillment_rate"), "vendor_id", "left")
         .join(vendor_ratings(m).select("vendor_id", "avg_rating"), "vendor_id", "left")
         .select(

@@ -1,7 +1,8 @@
 """The admin landing page as one long table of labelled figures.
 
 Each section is computed by its operator; the sections are unioned into
-(section, position, label, value) rows so one action refreshes the page.
+(section, position, label, value) rows so one action refreshes the page;
+products low in stock carry their category and threshold too.
 """
 
 from __future__ import annotations
@@ -18,10 +19,11 @@ FORECASTS_SHOWN = 8
 TOP_VENDORS_SHOWN = 5
 
 
-def _long(df: DataFrame, section: str, pos, label, value) -> DataFrame:
+def _long(df: DataFrame, section: str, pos, label, value, category=None, threshold=None) -> DataFrame:
     return df.select(
         F.lit(section).alias("section"), pos.cast("int").alias("position"),
         label.cast("string").alias("label"), value.cast("double").alias("value"),
+        F.lit(category).cast("string").alias("category"), F.lit(threshold).cast("double").alias("threshold"),
     )
 
 
@@ -56,7 +58,7 @@ def admin_dashboard_rows(m: Marketplace) -> DataFrame:
         _long(d["monthly_gross"], "monthly_gross", month_pos, F.col("month"), F.col("revenue")),
         _long(d["top_vendors"], "top_vendors", F.col("rank"), F.col("business_name"), F.col("revenue")),
         _long(top_k(d["low_stock"], LOW_STOCK_SHOWN, [F.col("product_id")], "p"), "low_stock", F.col("p"),
-              F.col("name"), F.col("current_stock")),
+              F.col("name"), F.col("current_stock"), F.col("category"), F.col("low_stock_threshold")),
         _long(d["forecasts"], "demand_forecast", F.col("position"), F.col("product_name"),
               F.col("predicted_required_stock")),
     ]

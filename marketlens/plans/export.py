@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import reports
 from marketlens.operators.scope import vendor_scope
-from marketlens.sources.snapshots import shared_dir
+from marketlens.sources.snapshots import shared_dir, write_counted
 from marketlens.sources.tables import Marketplace
 
 TITLES = {
@@ -76,12 +76,5 @@ def export_report(spark: SparkSession, m: Marketplace, kind: str, role: str, sta
         out = df.select(
             F.lit(TITLES[kind]).alias("title"), F.lit(entity).alias("entity"), F.lit(period).alias("period"), "*"
         )
-        path = os.path.join(target, name)
-        writer = out.write.mode("errorifexists")
-        (writer.option("header", True).csv(path) if fmt == "csv" else writer.parquet(path))
-        reader = spark.read.option("header", True).csv(path) if fmt == "csv" else spark.read.parquet(path)
-        counts.append(reader.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+        counts.append((name, write_counted(out, os.path.join(target, name), fmt)))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")

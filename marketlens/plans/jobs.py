@@ -21,7 +21,7 @@ from marketlens.operators import (
 from marketlens.sources import normalize, snapshots
 from marketlens.streaming import jobs as streams
 from marketlens.plans import dashboard, export
-from marketlens.sources.tables import Marketplace, load_marketplace, load_summary, read_table
+from marketlens.sources.tables import Marketplace, load_marketplace, load_summary, read_as_stored, read_table
 
 # Default report period and as-of dates used when a caller gives none.
 REPORT_START = dt.date(2026, 4, 1)
@@ -51,13 +51,11 @@ def load_marketplace_summary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def normalize_products(spark: SparkSession, path: str) -> DataFrame:
-    raw = spark.read.parquet(f"{path}/products.parquet")
-    return normalize.normalize_products(raw)
+    return normalize.normalize_products(read_as_stored(spark, path, "products"))
 
 
 def resolve_item_price(spark: SparkSession, path: str) -> DataFrame:
-    lines = spark.read.parquet(f"{path}/order_lines.parquet")
-    products = spark.read.parquet(f"{path}/products.parquet")
+    lines, products = read_as_stored(spark, path, "order_lines"), read_as_stored(spark, path, "products")
     return normalize.resolve_item_price(lines, products)
 
 

@@ -12,10 +12,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.sources.tables import CORE, MARKER, STARTED, Marketplace, table_path
+from marketlens.sources.tables import CORE, MARKER, STARTED, Delta, Marketplace, delta_path, table_path
 
 BASE_FILE = "_BASE"
 
@@ -53,6 +53,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return bool(fs.exists(p))
 
 
+def write_counted(rows: DataFrame, target: str, fmt: str = "parquet") -> int:
+    """Write ``rows`` as a new dataset; returns how many there were, counted on the way."""
+    counted = Observation()
+    rows.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format(fmt).option("header", True).save(target)
+    return counted.get["rows"]
+
+
 def save_snapshot(
     spark: SparkSession,
     m: Marketplace,
@@ -62,8 +69,8 @@ def save_snapshot(
     """Write ``tables`` of ``m`` under ``target``, then mark the folder complete.
 
     ``target`` must be a new folder; writing into the folder a table was
-    read from is refused. Returns (table_name, row_count) read back from
-    the written files.
+    read from is refused. Returns (table_name, row_count) of what was written.
+    A snapshot with edits is written whole, which ends its chain of changes.
     """
     if m.path and os.path.normpath(target) == os.path.normpath(m.path):
         raise ValueError("refusing to write a snapshot into the folder it is read from")
@@ -71,18 +78,9 @@ def save_snapshot(
     if fs.exists(tp):
         raise ValueError(f"snapshot folder already exists: {target}")
     _mark(spark, target, STARTED)
-    for name in tables:
-        m.table(name).write.mode("errorifexists").parquet(table_path(target, name))
+    counts = [(name, write_counted(m.table(name), table_path(target, name))) for name in tables]
     _mark(spark, target, MARKER)
-    counts = [
-        spark.read.parquet(table_path(target, n)).agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(n).alias("table_name"), "row_count")
-        for n in tables
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -92,13 +90,13 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
-def write_changes(spark: SparkSession, m: Marketplace, changed: dict[str, DataFrame],
+def write_changes(spark: SparkSession, m: Marketplace, changed: dict[str, DataFrame | Delta],
                   target: str | None = None) -> str:
-    """Write only the changed tables as a snapshot layered on ``m``'s folder.
+    """Write only what changed as a snapshot layered on ``m``'s folder.
 
-    Unchanged tables are not copied: the new folder names its base in a
-    ``_BASE`` file and readers fall back to the base for any table it does
-    not hold. The completion marker is created last. Returns the folder.
+    A table's ``Delta`` costs only its own rows; a DataFrame replaces the
+    table. The new folder names its base in a ``_BASE`` file, where readers
+    find the rest. The completion marker is created last. Returns the folder.
     """
     if not m.path:
         raise ValueError("the marketplace has no source folder to layer changes on")
@@ -106,8 +104,12 @@ def write_changes(spark: SparkSession, m: Marketplace, changed: dict[str, DataFr
     if os.path.normpath(target) == os.path.normpath(m.path):
         raise ValueError("refusing to write changes into the folder they are read from")
     _mark(spark, target, STARTED)
-    for name, df in changed.items():
-        df.write.mode("errorifexists").parquet(table_path(target, name))
+    for name, change in changed.items():
+        parts = ({delta_path(target, name, "added"): change.added, delta_path(target, name, "deleted"): change.deleted}
+                 if isinstance(change, Delta) else {table_path(target, name): change})
+        for path, rows in parts.items():
+            if rows is not None:
+                rows.write.mode("errorifexists").parquet(path)
     _write_text(spark, os.path.join(target, BASE_FILE), m.path)
     _mark(spark, target, MARKER)
     return target

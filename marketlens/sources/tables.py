@@ -9,6 +9,7 @@ scan.
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,21 +144,57 @@ def _base_of(spark: SparkSession, path: str) -> str | None:
     return text.strip() or None
 
 
-def resolve_table(spark: SparkSession, path: str, name: str) -> str | None:
-    """Path of a table in a snapshot folder, following layered snapshots to their base.
+@dataclass
+class Delta:
+    """What an edit does to a table: keys whose rows go, then rows that come.
 
-    A snapshot whose writing began but did not end is refused.
+    ``deleted`` holds values of the table's first column. A changed row is
+    deleted and added again. Either part may be missing.
     """
-    seen = set()
+
+    added: DataFrame | None = None
+    deleted: DataFrame | None = None
+
+    def apply(self, table: DataFrame) -> DataFrame:
+        if self.deleted is not None:
+            key = table.columns[0]
+            table = table.join(self.deleted.select(key), key, "left_anti").select(*table.columns)
+        return table if self.added is None else table.unionByName(self.added)
+
+
+def delta_path(path: str, name: str, part: str) -> str:
+    return os.path.join(path, f"{name}.{part}.parquet")
+
+
+def resolve_table(spark: SparkSession, path: str, name: str) -> tuple[str | None, list[str]]:
+    """Where a table is stored whole, and the snapshots that changed it since, oldest first.
+
+    Layered snapshots are followed to their base. One whose writing began but
+    did not end is refused.
+    """
+    seen, changed = set(), []
     while path and path not in seen:
         seen.add(path)
         if _exists(spark, os.path.join(path, STARTED)) and not _exists(spark, os.path.join(path, MARKER)):
             raise SchemaError(f"snapshot {path} was not written to its end")
         p = table_path(path, name)
         if _exists(spark, p):
-            return p
+            return p, changed[::-1]
+        if any(_exists(spark, delta_path(path, name, part)) for part in ("added", "deleted")):
+            changed.append(path)
         path = _base_of(spark, path)
-    return None
+    return None, changed[::-1]
+
+
+def _stored_delta(spark: SparkSession, path: str, name: str) -> Delta:
+    part = lambda kind: spark.read.parquet(p) if _exists(spark, p := delta_path(path, name, kind)) else None
+    return Delta(part("added"), part("deleted"))
+
+
+def read_as_stored(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """One table under whatever column names it is stored with; edited tables have the standard ones."""
+    p, changed = resolve_table(spark, path, name)
+    return spark.read.parquet(p) if p and not changed else read_table(spark, path, name)
 
 
 def read_table(spark: SparkSession, path: str, name: str, required: bool = True,
@@ -166,14 +203,15 @@ def read_table(spark: SparkSession, path: str, name: str, required: bool = True,
 
     ``defaults`` gives values for columns that the stored table may lack.
     """
-    p = resolve_table(spark, path, name)
-    if p is None:
-        if required:
-            raise SchemaError(f"table {name}: not found at {table_path(path, name)}")
-        return empty_table(spark, name)
+    p, changed = resolve_table(spark, path, name)
+    if p is None and required:
+        raise SchemaError(f"table {name}: not found at {table_path(path, name)}")
     if name == "products":
         defaults = {"status": "Active", **(defaults or {})}
-    return conform(spark.read.parquet(p), name, defaults)
+    table = empty_table(spark, name) if p is None else conform(spark.read.parquet(p), name, defaults)
+    for folder in changed:
+        table = _stored_delta(spark, folder, name).apply(table)
+    return table
 
 
 class Marketplace:

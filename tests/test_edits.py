@@ -1,9 +1,13 @@
 """Edge cases of the batch edits on made-up request rows (test input, not real accounts)."""
 
 import datetime as dt
+import os
 
-from marketlens.operators import edits
-from marketlens.sources.tables import SCHEMAS, Marketplace
+from marketlens.operators import catalog, edits
+from marketlens.plans import jobs
+from marketlens.sources import snapshots
+from marketlens.sources.tables import SCHEMAS, Marketplace, load_marketplace
+from tests.conftest import data_dir
 
 D = dt.datetime(2026, 3, 1)
 
@@ -63,3 +67,42 @@ def test_sign_ups_reject_incomplete_and_known_emails(spark):
     }
     new = {r.vendor_id: (r.gst_number, r.status) for r in res.changed["sellers"].collect() if r.vendor_id > 4}
     assert new == {5: ("AB12", "Pending"), 6: ("EF56", "Pending"), 7: (" ", "Pending")}
+
+
+def test_edits_write_only_their_own_rows_and_add_up(spark, tmp_path):
+    """Four edits in a row, each on the snapshot of the one before."""
+    source, step = data_dir("sf0.001"), lambda n: str(tmp_path / f"step{n}")
+    first = load_marketplace(spark, source)
+    jobs.register_vendors(spark, source, target=step(1)).count()
+    changes = spark.createDataFrame([(1, "vendor", 2, "Suspended", D), (2, "product", 5, "Disabled", D)], SCHEMAS["status_changes"])
+    second = load_marketplace(spark, step(1))
+    result = edits.apply_status_changes(second, changes)
+    result.write(second, step(2))
+    jobs.delete_products(spark, step(2), spark.createDataFrame([(7,), (8,)], "product_id bigint"), target=step(3))
+    copies = jobs.clone_catalog(spark, step(3), vendor_id=3, n=2, target=step(4)).groupBy("table_name").count().collect()
+
+    written = sorted(f for f in os.listdir(step(4)) if f.endswith(".parquet"))
+    assert written == [f"{name}.added.parquet" for name in ("order_lines", "products", "purchases", "reviews")]
+    new_lines = spark.read.parquet(f"{step(4)}/order_lines.added.parquet")
+    last = load_marketplace(spark, step(4))
+    assert first.order_lines.unionByName(new_lines).exceptAll(last.order_lines).isEmpty()
+    assert last.order_lines.count() == first.order_lines.count() + new_lines.count()
+    assert last.products.count() == first.products.count() - 2 + dict(copies)["products"]
+    assert last.products.where("product_id = 5").first().status == "Disabled" and last.products.where("product_id IN (7, 8)").isEmpty()
+    assert last.sellers.where("vendor_id = 2").first().status == "Suspended"
+    assert last.sellers.count() == second.sellers.count() > first.sellers.count()
+
+    # A full copy holds the same rows without the chain.
+    counts = dict(snapshots.save_snapshot(spark, last, step(5)).collect())
+    copy = load_marketplace(spark, step(5))
+    for name, rows in counts.items():
+        assert rows == last.table(name).count() == copy.table(name).count()
+        assert copy.table(name).exceptAll(last.table(name)).isEmpty()
+    assert jobs.normalize_products(spark, step(4)).count() == last.products.count()
+
+
+def test_literal_search_takes_every_character_as_it_is(spark):
+    products = [(1, 1, "Toys", "Learn C++ (blue)", None, 1.0, 3, 5, None), (2, 1, "Toys", "Learn C blue", None, 1.0, 3, 5, None)]
+    m = _m(spark, products=products, sellers=[(1, 11, "A", None, None, None, None, None, None, 10.0, "Active")])
+    assert [r.product_id for r in catalog.search_products(m, " c++ (BLUE) ", regex=False).collect()] == [1]
+    assert [r.product_id for r in catalog.search_products(m, "c .*ue$").collect()] == [2]

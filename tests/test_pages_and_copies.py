@@ -15,14 +15,18 @@ VALID = "status IS DISTINCT FROM 'Cancelled'"
 def test_admin_page_shows_what_the_tables_hold(spark):
     folder = data_dir("sf0.001")
     con = duck(folder)
-    page = {}
+    page, details = {}, []
     for r in jobs.admin_dashboard(spark, folder).collect():
         page.setdefault(r.section, {})[r.position] = (r.label, r.value)
+        if r.section == "low_stock":
+            details.append((r.position, r.category, r.threshold))
     assert all(sorted(rows) == list(range(1, len(rows) + 1)) for rows in page.values())
     headline = dict(page["headline"].values())
     orders, gmv = con.execute(f"SELECT COUNT(*), SUM(total_amount) FROM purchases WHERE {VALID}").fetchone()
     assert headline["order_count"] == orders and abs(headline["gmv"] - gmv) < 0.01
     assert dict(page["entities"].values())["total_products"] == con.execute("SELECT COUNT(*) FROM products").fetchone()[0]
+    shown = con.execute("SELECT category, low_stock_threshold FROM products WHERE current_stock <= low_stock_threshold ORDER BY product_id LIMIT 5").fetchall()
+    assert [d[1:] for d in sorted(details)] == shown
     low = con.execute("SELECT name, current_stock FROM products WHERE current_stock <= low_stock_threshold ORDER BY product_id LIMIT 5").fetchall()
     assert [page["low_stock"][p] for p in sorted(page["low_stock"])] == [(name, float(stock)) for name, stock in low]
     first = con.execute("SELECT name FROM products ORDER BY product_id LIMIT 8").fetchall()
