@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import (
-    audit, catalog, churn, customers, edits, forecast, portals, recommend, reports, retention, sales, scope, vendors,
+    audit, catalog, churn, customers, edits, forecast, order_feed, portals, recommend, reports, retention, sales, scope, vendors,
 )
 from marketlens.sources import normalize, snapshots
 from marketlens.streaming import jobs as streams
 from marketlens.plans import dashboard, export
-from marketlens.sources.tables import Marketplace, load_marketplace, load_summary, read_as_stored, read_table
+from marketlens.sources.tables import Marketplace, load_marketplace, load_summary, read_as_stored, read_table, resolve_table
 
 # Default report period and as-of dates used when a caller gives none.
 REPORT_START = dt.date(2026, 4, 1)
@@ -477,6 +477,21 @@ def clone_catalog(spark: SparkSession, path: str, vendor_id: int | None = None,
     return result.report
 
 
+def merge_order_feed(spark: SparkSession, path: str, feed: DataFrame, target: str | None = None) -> DataFrame:
+    """Bring orders and stored daily sales up to date; returns the feed's dates before and after.
+
+    The new snapshot at ``target`` holds the merged orders and, as
+    ``daily_sales``, the sales of all dates. A snapshot without stored daily
+    sales has them summed up once.
+    """
+    m = _m(spark, path)
+    stored, _ = resolve_table(spark, path, "daily_sales")
+    daily = spark.read.parquet(stored) if stored else sales.daily_sales(m)
+    merged = order_feed.merge_order_feed(m.purchases, daily, feed)
+    snapshots.write_changes(spark, m, {"purchases": merged.orders, "daily_sales": merged.daily}, target)
+    return merged.report
+
+
 # Reports that also store the rows behind them
 
 
