@@ -41,12 +41,12 @@ def period_orders(m: Marketplace, start, end) -> DataFrame:
     """Orders of any status dated start..end inclusive (23:59 on end counts)."""
     lo = dt.datetime.combine(_day(start), dt.time())
     hi = dt.datetime.combine(_day(end) + dt.timedelta(days=1), dt.time())
-    return m.purchases.where((F.col("created_at") >= F.lit(lo)) & (F.col("created_at") < F.lit(hi)))
+    return m.of_months("purchases", lo, hi).where((F.col("created_at") >= F.lit(lo)) & (F.col("created_at") < F.lit(hi)))
 
 
 def period_lines(m: Marketplace, start, end, *order_cols: str) -> DataFrame:
     orders = period_orders(m, start, end).select("order_id", *order_cols)
-    return m.order_lines.join(orders, "order_id")
+    return m.of_months("order_lines", _day(start), _day(end)).join(orders, "order_id")
 
 
 def _vendor_lines(m: Marketplace, lines: DataFrame, vendor_id: int) -> DataFrame:

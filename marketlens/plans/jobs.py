@@ -428,10 +428,10 @@ def trending_products_30d(spark: SparkSession, path: str) -> DataFrame:
 # Table edits and snapshots
 
 
-def save_snapshot(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
-    """Copy the seven tables into a new snapshot folder; row counts read back from it."""
+def save_snapshot(spark: SparkSession, path: str, target: str | None = None, monthly: bool = False) -> DataFrame:
+    """Copy the seven tables into a new snapshot folder, orders by month if wanted; returns the row counts."""
     m = _m(spark, path)
-    return snapshots.save_snapshot(spark, m, target or snapshots.new_snapshot_dir(spark))
+    return snapshots.save_snapshot(spark, m, target or snapshots.new_snapshot_dir(spark), monthly=monthly)
 
 
 def register_vendors(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:

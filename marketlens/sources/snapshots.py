@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.sources.tables import CORE, MARKER, STARTED, Delta, Marketplace, delta_path, table_path
+from marketlens.sources.tables import CORE, MARKER, MONTH, STARTED, Delta, Marketplace, delta_path, table_path
 
 BASE_FILE = "_BASE"
 
@@ -53,10 +53,27 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_counted(rows: DataFrame, target: str, fmt: str = "parquet") -> int:
-    """Write ``rows`` as a new dataset; returns how many there were, counted on the way."""
+def by_month(m: Marketplace, name: str) -> DataFrame:
+    """``purchases`` or ``order_lines`` with the month in which each order was made.
+
+    Lines of unknown orders, and of order ids in use in several months, have none.
+    Rows are dealt out by month in pieces of like size, so that a month gets few files.
+    """
+    month = (F.year("created_at") * 100 + F.month("created_at")).alias(MONTH)
+    if name == "purchases":
+        rows = m.purchases.select("*", month)
+    else:
+        months = m.purchases.select("order_id", month).groupBy("order_id").agg(F.min(MONTH).alias("_first"), F.max(MONTH).alias("_last"))
+        rows = m.order_lines.join(months, "order_id", "left").select(
+            *m.order_lines.columns, F.when(F.col("_first") == F.col("_last"), F.col("_first")).alias(MONTH))
+    return rows.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "order_id")
+
+
+def write_counted(rows: DataFrame, target: str, fmt: str = "parquet", folders: tuple[str, ...] = ()) -> int:
+    """Write ``rows`` as a new dataset, with ``folders`` by column; returns how many there were, counted on the way."""
     counted = Observation()
-    rows.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format(fmt).option("header", True).save(target)
+    rows.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format(fmt).option("header", True).partitionBy(
+        *folders).save(target)
     return counted.get["rows"]
 
 
@@ -65,12 +82,15 @@ def save_snapshot(
     m: Marketplace,
     target: str,
     tables: tuple[str, ...] = CORE,
+    monthly: bool = False,
 ) -> DataFrame:
     """Write ``tables`` of ``m`` under ``target``, then mark the folder complete.
 
     ``target`` must be a new folder; writing into the folder a table was
     read from is refused. Returns (table_name, row_count) of what was written.
     A snapshot with edits is written whole, which ends its chain of changes.
+    With ``monthly``, orders and their lines are stored by month, and reports
+    on a period read only its months.
     """
     if m.path and os.path.normpath(target) == os.path.normpath(m.path):
         raise ValueError("refusing to write a snapshot into the folder it is read from")
@@ -78,7 +98,10 @@ def save_snapshot(
     if fs.exists(tp):
         raise ValueError(f"snapshot folder already exists: {target}")
     _mark(spark, target, STARTED)
-    counts = [(name, write_counted(m.table(name), table_path(target, name))) for name in tables]
+    counts = []
+    for name in tables:
+        stored = (by_month(m, name), (MONTH,)) if monthly and name in ("purchases", "order_lines") else (m.table(name), ())
+        counts.append((name, write_counted(stored[0], table_path(target, name), folders=stored[1])))
     _mark(spark, target, MARKER)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 

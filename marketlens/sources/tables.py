@@ -93,6 +93,14 @@ STARTED = "_SNAPSHOT_STARTED"
 MARKER = "_SNAPSHOT_COMPLETE"
 
 
+# Partition column of order tables stored by month: the year x 100 + month in which the order was made.
+MONTH = "order_month"
+
+
+def month_number(day) -> int:
+    return day.year * 100 + day.month
+
+
 def _exists(spark: SparkSession, p: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(p)
@@ -198,17 +206,25 @@ def read_as_stored(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, name: str, required: bool = True,
-               defaults: dict | None = None) -> DataFrame:
+               defaults: dict | None = None, months: tuple[int, int] | None = None) -> DataFrame:
     """Read one table with its declared schema; an absent optional table is empty.
 
-    ``defaults`` gives values for columns that the stored table may lack.
+    ``defaults`` gives values for columns that the stored table may lack. Of a
+    table stored by month, only ``months`` (first, last) are read if given,
+    and rows of no known month.
     """
     p, changed = resolve_table(spark, path, name)
     if p is None and required:
         raise SchemaError(f"table {name}: not found at {table_path(path, name)}")
     if name == "products":
         defaults = {"status": "Active", **(defaults or {})}
-    table = empty_table(spark, name) if p is None else conform(spark.read.parquet(p), name, defaults)
+    if p is None:
+        table = empty_table(spark, name)
+    else:
+        stored = spark.read.parquet(p)
+        if months and MONTH in stored.columns:
+            stored = stored.where(F.col(MONTH).isNull() | F.col(MONTH).between(*months))
+        table = conform(stored, name, defaults)
     for folder in changed:
         table = _stored_delta(spark, folder, name).apply(table)
     return table
@@ -227,6 +243,7 @@ class Marketplace:
         self.spark = spark
         self.path = path
         self.tables: dict[str, DataFrame] = dict(tables or {})
+        self.swapped = set(self.tables)
 
     def table(self, name: str) -> DataFrame:
         if name not in self.tables:
@@ -241,7 +258,20 @@ class Marketplace:
         return self.table(name)
 
     def replace(self, **changed: DataFrame) -> "Marketplace":
-        return Marketplace(self.spark, self.path, {**self.tables, **changed})
+        new = Marketplace(self.spark, self.path, {**self.tables, **changed})
+        new.swapped = self.swapped | set(changed)
+        return new
+
+    def of_months(self, name: str, first, last) -> DataFrame:
+        """``purchases`` or ``order_lines`` with at least the rows of orders made from ``first`` to ``last``.
+
+        Of a snapshot stored by month no other months are read. Lines are
+        stored with the month that their order had then, so all are read if
+        orders have been edited since.
+        """
+        if name in self.swapped or (name == "order_lines" and resolve_table(self.spark, self.path, "purchases")[1]):
+            return self.table(name)
+        return read_table(self.spark, self.path, name, months=(month_number(first), month_number(last)))
 
 
 def load_marketplace(spark: SparkSession, path: str, check: bool = False) -> Marketplace:

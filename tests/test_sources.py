@@ -1,13 +1,16 @@
 """Loading checks schemas; snapshots never touch the folder they read."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.operators import reports
 from marketlens.plans import jobs
 from marketlens.sources import snapshots
 from marketlens.sources.tables import STARTED, SchemaError, load_marketplace, load_summary, table_path
+from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
 
@@ -78,3 +81,27 @@ def test_vendor_profile_fills_absent_columns(spark, tmp_path):
     sellers.drop("city", "commission_percentage").write.parquet(str(tmp_path / "sellers.parquet"))
     row = jobs.vendor_profile(spark, str(tmp_path), vendor_id=1).first()
     assert (row["city"], row["commission_percentage"]) == ("Unknown", 10.0)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_reports_read_only_their_months_of_a_monthly_snapshot(spark, tmp_path, dataset):
+    source, target = data_dir(dataset), str(tmp_path / "monthly")
+    jobs.save_snapshot(spark, source, target, monthly=True)
+    whole, monthly = load_marketplace(spark, source), load_marketplace(spark, target)
+    for name in ("purchases", "order_lines"):
+        assert monthly.table(name).columns == whole.table(name).columns
+        assert monthly.table(name).exceptAll(whole.table(name)).isEmpty() and monthly.table(name).count() == whole.table(name).count()
+    period = ("2026-04-10", "2026-05-09")
+    got = reports.product_performance(monthly, *period)
+    assert_same_rows(got.collect(), reports.product_performance(whole, *period).collect())
+    read = monthly.of_months("purchases", dt.date(2026, 4, 10), dt.date(2026, 5, 9))
+    assert {r[0] for r in read.select(F.date_format("created_at", "yyyy-MM")).distinct().collect()} == {"2026-04", "2026-05"}
+    assert len(os.listdir(f"{target}/purchases.parquet")) > 12
+    assert "PartitionFilters: [(isnull(order_month" in got._jdf.queryExecution().executedPlan().toString()
+
+    # Lines stay with their order when an edit moves it to another month.
+    moved = monthly.purchases.where("created_at < '2025-12-01'").limit(1).withColumn("created_at", F.lit("2026-04-20").cast("timestamp_ntz"))
+    jobs.merge_order_feed(spark, target, moved, str(tmp_path / "moved"))
+    edited = load_marketplace(spark, str(tmp_path / "moved"))
+    own = lambda m, lines: lines.join(moved.select("order_id"), "order_id", "left_semi").count()
+    assert own(edited, reports.period_lines(edited, *period)) == own(whole, whole.order_lines)
