@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
+from functools import partial
+from multiprocessing.pool import ThreadPool
+
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,7 +91,7 @@ def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 42, restarts: i
     """Name k-means clusters of standardized RFM by descending mean monetary.
 
     ``features`` holds customer_id, recency, frequency, monetary. MLlib has
-    no restart option, so several seeds are fitted on the persisted input
+    no restart option, so several seeds are fitted at the same time on the persisted input
     and the lowest within-cluster cost wins. A fit stops only when no
     centre moves by more than ``tol`` (far below the data's scale), so
     every point sits in the cluster whose mean is nearest. Under k rows,
@@ -105,19 +108,21 @@ def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 42, restarts: i
         return features.withColumn(
             "segment", F.when(F.row_number().over(w) == 1, SEGMENTS[0]).otherwise(SEGMENTS[1])
         ).select("customer_id", *RFM, "segment")
-    best = None
-    for i in range(restarts):
+
+    def fit(number: int) -> tuple[float, int, KMeansModel]:
         limit = max_iter
         while True:
-            model = KMeans(k=k, seed=seed + i, maxIter=limit, tol=tol, featuresCol="features",
+            model = KMeans(k=k, seed=seed + number, maxIter=limit, tol=tol, featuresCol="features",
                            predictionCol="cluster").fit(assembled)
             if model.summary.numIter < limit:
-                break
+                return model.summary.trainingCost, number, model
             limit *= 4  # not settled yet
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    clustered = best[1].transform(assembled).select("customer_id", *RFM, "cluster")
+
+    # A fit is a chain of small jobs; several at once keep the cores busy.
+    with ThreadPool(restarts) as pool:
+        fits = pool.map(lambda job: job(), [inheritable_thread_target(features.sparkSession)(partial(fit, number)) for number in range(restarts)])
+    best = min(fits, key=lambda found: found[:2])[2]
+    clustered = best.transform(assembled).select("customer_id", *RFM, "cluster")
     # One row per cluster (at most k): the naming table is tiny.
     names = (
         clustered.groupBy("cluster")

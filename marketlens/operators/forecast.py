@@ -7,11 +7,13 @@ zero-filled monthly history with MLlib's random forest.
 
 from __future__ import annotations
 
+import hashlib
+import os
 import uuid
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from marketlens.operators import sales
 from marketlens.operators.catalog import product_units, stock_by_category
 from marketlens.operators.scope import valid_orders
 from marketlens.operators.vendors import vendor_fulfillment, vendor_ratings
-from marketlens.sources.snapshots import shared_dir
+from marketlens.sources.snapshots import exists, move, shared_dir
 from marketlens.sources.tables import Marketplace
 
 # Trend used when there are fewer than two sales days.
@@ -297,6 +299,28 @@ def train_demand_model(hist: DataFrame, trees: int = FOREST_TREES, seed: int = 4
     return rf.fit(assembled)
 
 
+def stored_demand_model(hist: DataFrame, trees: int = FOREST_TREES, model_dir: str | None = None) -> RandomForestRegressionModel:
+    """The forest for these monthly histories, trained only if none is stored yet.
+
+    Models are kept below ``model_dir`` (by default in the shared checkpoint
+    directory) by the last month of the data and a digest of all histories, so
+    every later call on the same data finds them, and changed data does not.
+    """
+    spark = hist.sparkSession
+    digest = F.sum(F.xxhash64("product_id", "month_start", "units").cast("decimal(38,0)"))
+    last, *known = hist.agg(F.date_format(F.max("month_start"), "yyyy-MM"), F.count(F.lit(1)), digest).first()
+    name = f"demand-{last}-{trees}-{hashlib.sha256(repr(known).encode()).hexdigest()[:16]}"
+    root = model_dir or shared_dir(spark, "models")
+    if not exists(spark, target := os.path.join(root, name)):
+        model = train_demand_model(hist, trees)
+        unfinished = f"{target}-{uuid.uuid4().hex}"
+        model.write().save(unfinished)
+        # Readers see a whole model or none. Where another job was first, its equal model stays in use.
+        move(spark, unfinished, target)
+        return model
+    return RandomForestRegressionModel.load(target)
+
+
 def next_month_features(m: Marketplace, hist: DataFrame) -> DataFrame:
     """Features of the month after the last one for every product; zeros for products never sold."""
     w = Window.partitionBy("product_id").orderBy(F.col("month_start").desc())
@@ -323,14 +347,11 @@ def forecast_demand(m: Marketplace, vendor_id: int | None = None, trees: int = F
                     floor: int = STOCK_FLOOR, model_dir: str | None = None) -> DataFrame:
     """Next month's required stock per product: max(trunc(forest prediction), floor).
 
-    The forest is trained once on all products' monthly histories; the
-    fitted model is saved under ``model_dir`` (by default a new folder in
-    the shared checkpoint directory) so later runs can reuse it.
+    The forest is trained once on all products' monthly histories and found
+    again by later calls (see ``stored_demand_model``).
     """
     hist = monthly_history(m).persist(StorageLevel.MEMORY_AND_DISK)
-    model = train_demand_model(hist, trees)
-    target = model_dir or shared_dir(m.purchases.sparkSession, "models", f"demand-{uuid.uuid4().hex}")
-    model.write().save(target)
+    model = stored_demand_model(hist, trees, model_dir)
     feats = next_month_features(m, hist)
     if vendor_id is not None:
         feats = feats.join(m.products.where(F.col("vendor_id") == F.lit(vendor_id)).select("product_id"),

@@ -38,6 +38,18 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, "marketlens", *parts)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def move(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder unless ``target`` exists; whether it was moved."""
+    fs, old = _fs(spark, source)
+    _, new = _fs(spark, target)
+    return not fs.exists(new) and bool(fs.rename(old, new))
+
+
 def _mark(spark: SparkSession, folder: str, name: str) -> None:
     fs, path = _fs(spark, os.path.join(folder, name))
     fs.create(path, False).close()

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
@@ -106,6 +107,16 @@ def test_forest_floor_and_holdout_error(spark):
     assert errs.forest <= 1.1 * errs.naive
 
 
+def test_later_forecasts_train_nothing(spark, monkeypatch, tmp_path):
+    m = load_marketplace(spark, data_dir("sf0.001"))
+    first = forecast.forecast_demand(m, model_dir=str(tmp_path)).orderBy("product_id").collect()
+    monkeypatch.setattr(forecast, "train_demand_model", None)
+    assert forecast.forecast_demand(m, model_dir=str(tmp_path)).orderBy("product_id").collect() == first
+    changed = m.replace(order_lines=m.order_lines.where("quantity < 10"))
+    with pytest.raises(TypeError):
+        forecast.forecast_demand(changed, model_dir=str(tmp_path))
+
+
 def test_directory_defaults_and_segment_filter(spark):
     m = _market(spark, [(1, 1, 10.0, "Delivered", T0, "UPI")], [(1, 1, None, None), (2, 2, "Ana", None)])
     assignment = spark.createDataFrame([(1, "Regular", 10.0)], "customer_id bigint, segment string, clv double")
