@@ -1,7 +1,8 @@
 """Secrets in texts: known formats, and credential values that would be hard to guess.
 
-A value's guess cost is the cheapest way to build it from common words, dates,
-repeated characters, keyboard walks and brute force, in powers of ten.
+A value's guess cost is the cheapest way to build it from common words, letters
+that read like a word, dates, repeated characters, keyboard walks and brute
+force, in powers of ten.
 Offsets are code points, ends exclusive.
 """
 
@@ -9,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -27,9 +29,12 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 # Wider credential contexts, whose values are reported only if hard to guess.
+# A value follows a sign or "is"; after a mere space it does so only in "bearer ...".
 CREDENTIAL = re.compile(
-    r"""(?:pwd|pass ?phrase|pass ?code|pass ?word|passwd|credentials?|(?:private|access|api|secret)_?key|auth|bearer|secret|token)"""
-    r"""["']?(?: +is)? *[:= ] *(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]+))""", re.ASCII | re.IGNORECASE)
+    r"""(?:(?:pwd|pass ?phrase|pass ?code|pass ?word|passwd|credentials?|(?:private|access|api|secret)_?key|auth|bearer|secret|token)"""
+    r"""["']?(?: +is(?: *[:=] *| +)| *[:=] *)|\bbearer +)(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]+))""", re.ASCII | re.IGNORECASE)
+# Code that names where a value comes from: a call, an index or attributes.
+REFERENCE = re.compile(r"[a-z_]+(?:\.[a-z_]+)+")
 # Every credential context holds one of these, which is quick to rule out.
 CONTEXT_PARTS = ["pass", "pwd", "secret", "token", "key", "credential", "auth", "bearer"]
 MIN_VALUE = 8
@@ -43,6 +48,10 @@ DATE_COST = math.log10(365 * 120)
 # A word's rank is its cost.
 WORD_COST = {word: math.log10(rank + 1) for rank, word in enumerate(COMMON_WORDS, 1)}
 LONGEST_WORD = max(map(len, COMMON_WORDS))
+# Letters that follow each other in several common words. A run of them reads like a word, and no list of
+# words is complete: such a run costs what a dictionary of a million words would.
+PAIRS = {pair for pair, times in Counter(w[i:i + 2] for w in COMMON_WORDS for i in range(len(w) - 1)).items() if times >= 5}
+UNLISTED_COST = 6.0
 NEXT_KEYS = {a + b for row in KEYBOARD for line in (row, row[::-1]) for a, b in zip(line, line[1:])}
 # A run of lower-case letters is mostly language, which is cheaper than random letters.
 CHARACTER_COSTS = [(re.compile("[a-z]"), math.log10(8)), (re.compile("[0-9]"), 1.0), (re.compile("[A-Z]"), math.log10(26))]
@@ -66,12 +75,15 @@ def guess_cost(value: str) -> float:
     lower, n = value.lower(), len(value)
     repeats = _run_ends(value, lambda a, b: a == b)
     walks = _run_ends(lower, lambda a, b: a + b in NEXT_KEYS)
+    readable = _run_ends(value[:1].lower() + value[1:], lambda a, b: a + b in PAIRS)
     best = [0.0] + [math.inf] * n
     for i in range(n):
         here = best[i] + JOIN_COST * (i > 0)
         char = next((cost for kind, cost in CHARACTER_COSTS if kind.match(value[i])), OTHER_COST)
         # A brute-force span goes on without another join.
         best[i + 1] = min(best[i + 1], best[i] + char)
+        if readable[i] - i >= 4:
+            best[readable[i]] = min(best[readable[i]], here + UNLISTED_COST)
         for end, cost in ((repeats[i], char), (walks[i], 1.3)):
             if end - i >= 3:
                 best[end] = min(best[end], here + cost + math.log10(end - i))
@@ -133,10 +145,20 @@ def secrets_report(documents: DataFrame) -> DataFrame:
                         spans_text(F.col("secrets")).alias("spans"))
 
 
+def _names_its_source(text: str, start: int, end: int) -> bool:
+    """Whether an assignment takes its value from a call, an index or attributes, as code does."""
+    return text[end:end + 1] in ("(", "[") or bool(REFERENCE.fullmatch(ASSIGN.match(text, start)[2]))
+
+
 def redact(text: str) -> str:
-    """``text`` with every secret replaced by ``[secret]``; overlapping spans become one."""
+    """``text`` with every secret replaced by ``[secret]``; overlapping spans become one.
+
+    Assignments in code stay if they hold no value themselves.
+    """
     kept, done = [], 0
-    for _, start, end, _ in find_secrets(text):
+    for kind, start, end, _ in find_secrets(text):
+        if kind == "assign" and _names_its_source(text, start, end):
+            continue
         if start >= done:
             kept += [text[done:start], "[secret]"]
         done = max(done, end)
