@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from functools import cached_property, reduce
 from itertools import combinations
 
@@ -19,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import ngram_hashes, text_records
+from marketlens.llm.common import ngram_hashes, stored, text_records
 
 SHINGLE = 5
 MIN_SIMILARITY = 0.8
@@ -164,17 +165,15 @@ class BenchmarkIndex:
                     best[number] = (number, start, start + width + size - (size - min(size, SHINGLE) + 1), distance, alike)
 
 
-def benchmark_passes(benchmark: DataFrame) -> list[tuple[list, BenchmarkIndex]]:
-    """The distinct benchmark rows in blocks of about PASS_BYTES of text, each with its ids."""
+def benchmark_passes(benchmark: DataFrame) -> Iterator[tuple[list, BenchmarkIndex, bool]]:
+    """The distinct benchmark rows in blocks of about PASS_BYTES of text, each with its ids, and whether it is the only one."""
     rows = benchmark.where("text is not null").select("item_id", "text").distinct()
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = 1 + 2 * total // PASS_BYTES if total > PASS_BYTES else 1
-    blocks = []
     for i in range(passes):
         block = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i) if passes > 1 else rows
         if found := sorted(block.collect(), key=lambda r: (r["item_id"] is None, r["item_id"], r["text"])):
-            blocks.append(([r["item_id"] for r in found], BenchmarkIndex([r["text"] for r in found])))
-    return blocks
+            yield [r["item_id"] for r in found], BenchmarkIndex([r["text"] for r in found]), passes == 1
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -183,21 +182,24 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``start`` and ``end`` count words of letters and digits. Null and empty
     texts hold nothing and are held by nothing; an item with fewer than five
     words is compared as one shingle. Repeated documents give repeated rows,
-    repeated benchmark rows count once.
+    repeated benchmark rows count once. If either table is empty, so is the
+    result; further columns are ignored. Of a large benchmark one block at a
+    time is held, and its matches are stored before the next is read.
     """
     spark = documents.sparkSession
     found = []
-    for ids, index in benchmark_passes(benchmark):
+    for ids, index, only in benchmark_passes(benchmark):
         names = F.from_json(F.lit(json.dumps(ids)), "array<bigint>")
         hits = documents.select("doc_id", F.inline(text_records(index.find, FIELDS)("text")))
-        found.append(hits.select("doc_id", F.get(names, F.col("item")).alias("item_id"),
-                                 "start", "end", "distance", "similarity"))
+        hits = hits.select("doc_id", F.get(names, F.col("item")).alias("item_id"), "start", "end", "distance", "similarity")
+        found.append(hits if only else stored(hits))
     empty = spark.createDataFrame([], "doc_id bigint, item_id bigint, start int, end int, distance int, similarity double")
     return reduce(DataFrame.unionByName, found) if found else empty
 
 
 def remove_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    for _, index in benchmark_passes(benchmark):
-        documents = documents.where(F.size(text_records(index.find, FIELDS)("text")) == 0)
+    for _, index, only in benchmark_passes(benchmark):
+        clean = documents.where(F.size(text_records(index.find, FIELDS)("text")) == 0)
+        documents = clean if only else stored(clean)
     return documents

@@ -132,7 +132,8 @@ def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def near_links(prints: DataFrame) -> DataFrame:
     """Links (a, b) that connect the distinct numbers ``print`` as all pairs within RADIUS bits would.
 
-    At the last level so few bits are left free that a bucket is small by itself.
+    At the last level so few bits are left free that a bucket is small by
+    itself; should one not be, an error says so.
     """
     waiting, links = prints.select("print", F.lit(0).cast("bigint").alias("mask")), None
     for level in range(LEVELS):
@@ -146,8 +147,8 @@ def near_links(prints: DataFrame) -> DataFrame:
         links = here if links is None else links.unionByName(here)
         waiting = found.where("mask <> 0").select(F.col("a").alias("print"), "mask").distinct()
         if waiting.isEmpty():
-            break
-    return links.distinct()
+            return links.distinct()
+    raise RuntimeError(f"over {BUCKET} fingerprints still agree in all bits that {LEVELS} levels of masks keep")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -180,6 +181,9 @@ def near_duplicate_report(documents: DataFrame) -> DataFrame:
 
 def keep_first(documents: DataFrame) -> DataFrame:
     """One document of each group, with all its columns."""
-    firsts = near_duplicates(documents).select("first_id", "first_hash").distinct()
-    same = documents["doc_id"].eqNullSafe(firsts["first_id"]) & (F.xxhash64(documents["text"]) == firsts["first_hash"])
-    return documents.join(firsts, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    key = lambda number, text_hash: {"_number": F.coalesce(number, F.lit(0)), "_unnamed": F.isnull(number), "_text": text_hash}
+    firsts = near_duplicates(documents).select("first_id", "first_hash").distinct().withColumns(key(F.col("first_id"), F.col("first_hash")))
+    keyed = documents.withColumns(key(F.col("doc_id"), F.xxhash64("text")))
+    # Copies under one id are dropped by the columns of the join, so texts are shuffled once.
+    names = ["_number", "_unnamed", "_text"]
+    return keyed.join(firsts.select(names), names, "left_semi").dropDuplicates(names).select(documents.columns)

@@ -2,10 +2,12 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import xxhash
 
 from marketlens.llm import decontamination, graph, repeats, simhash
@@ -156,3 +158,46 @@ def test_hamming_index_returns_all_within_the_radius():
     every = np.bitwise_count(queries[:, None] ^ known)
     assert {*zip(at.tolist(), item.tolist())} == {*map(tuple, np.argwhere(every <= decontamination.RADIUS).tolist())}
     assert (distance == every[at, item]).all()
+
+
+def plain_leaks(documents, items):
+    """Pairs of which some window of the item's length is similar enough, by comparing every window."""
+    words = lambda text: re.findall(r"\w+", (text or "").lower())
+    runs = lambda found: [tuple(found[i:i + 5]) for i in range(max(1, len(found) - 4))] if found else []
+    pairs = Counter()
+    for doc_id, text in documents:
+        for item_id, item in set(items):
+            have, want = runs(words(text)), Counter(runs(words(item)))
+            size = sum(want.values())
+            windows = (Counter(have[i:i + size]) for i in range(max(1, len(have) - size + 1)))
+            if want and any((w & want).total() >= 0.8 * (w | want).total() for w in windows if w):
+                pairs[doc_id, item_id] += 1
+    return pairs
+
+
+def test_leaks_equal_comparing_every_window_in_one_block_or_many(spark, monkeypatch):
+    draw = random.Random(12)
+    items = [(i, prose(draw, draw.randint(8, 60), "abcdefgh")) for i in range(12)] + [(20, None), (21, "")]
+    around = lambda text: f"{prose(draw, 50)} {text} {prose(draw, 50)}"
+    edited = items[3][1].split()
+    edited[len(edited) // 2] = "changed"
+    rows = [(i, around(items[i][1])) for i in range(6)] + [(30, around(" ".join(edited))), (31, around(items[1][1] + " " + items[2][1])),
+                                                         (32, None), (33, ""), (34, prose(draw, 20_000)), (0, "again")]
+    want = plain_leaks(rows, items)
+    assert len(want) >= 8
+    docs, benchmark = table(spark, rows), spark.createDataFrame(items + items[:2], "item_id bigint, text string")
+    for size in (decontamination.PASS_BYTES, 600):
+        monkeypatch.setattr(decontamination, "PASS_BYTES", size)
+        found = decontamination.benchmark_leaks(docs, benchmark).collect()
+        assert Counter((r["doc_id"], r["item_id"]) for r in found) == want
+        clean = Counter((r["doc_id"], r["text"]) for r in decontamination.remove_leaks(docs, benchmark).collect())
+        assert clean == Counter(r for r in rows if not any(d == r[0] for d, _ in want) or r[1] == "again")
+        assert decontamination.benchmark_leaks(docs.limit(0), benchmark).isEmpty() and decontamination.benchmark_leaks(docs, benchmark.limit(0)).isEmpty()
+
+
+def test_buckets_that_no_mask_divides_are_an_error(spark, monkeypatch):
+    # Every bucket comes back as too large.
+    monkeypatch.setattr(simhash, "_bucket_links", lambda batches: (
+        pa.RecordBatch.from_arrays([b.column(2), b.column(2), b.column(1)], names=["a", "b", "mask"]) for b in batches))
+    with pytest.raises(RuntimeError, match="fingerprints still agree"):
+        simhash.near_links(spark.createDataFrame([(1,), (2,)], "print bigint"))
