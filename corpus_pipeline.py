@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.llm import bpe, decontamination, quality, secrets, simhash
 from marketlens.llm.common import read_table
 from marketlens.llm.queries import tokenizer_definition
-from marketlens.session import ensure_checkpoint_dir
+from marketlens.sources.snapshots import shared_dir
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
@@ -52,8 +52,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, path: str) -> DataFrame:
-    """Apply all stages to the folder's documents; each result lies in a new folder beside the checkpoints."""
-    folder = f"{ensure_checkpoint_dir(spark, None)}/corpus-{uuid.uuid4().hex}"
+    """Apply all stages to the folder's documents; each result lies in a new folder of the cluster's shared storage.
+
+    Null texts are too short for the first stage; an empty table passes through as such.
+    """
+    folder = shared_dir(spark, f"corpus-{uuid.uuid4().hex}")
     docs = read_table(spark, path, "documents")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, path).write.parquet(f"{folder}/{number}")
