@@ -1,8 +1,11 @@
 """Wordings of common licences, their notices and one-line statements, by SPDX name.
 
 Braces hold the words that tell a licence from others: its name and version.
+``full_licenses`` holds whole licence texts, verbatim, one file for each name.
 """
 
+from importlib import resources
+
 _BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright
 notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the
@@ -86,3 +89,6 @@ NAMES = {
 }
 TEMPLATES += [(spdx, f"{start} {{{name}}}") for spdx, names in NAMES.items() for name in names
               for start in ("Licensed under the", "Released under the", "Licensed under", "Released under", "under the terms of the")]
+
+TEMPLATES += sorted((file.name.removesuffix(".txt"), file.read_text(encoding="utf-8").replace("{", "(").replace("}", ")"))
+                    for file in resources.files(__package__).joinpath("full_licenses").iterdir() if file.name.endswith(".txt"))

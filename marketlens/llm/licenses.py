@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 from marketlens.llm.common import ngram_hashes, text_records
 from marketlens.llm.license_texts import TEMPLATES
 
-# Any GRAM + WINDOW - 1 = 5 words in common share a fingerprint.
+# A template's fingerprints are among all its runs of GRAM words; any 5 of its words in a row hold one.
 GRAM = 3
 WINDOW = 3
 # Words that a passage may have inserted or left out and still be aligned: a
 # quarter of the template's, so that repeats of a short line stay apart, up to this.
 BAND = 12
 MIN_COVERAGE = 0.8
+# A whole licence shares single phrases with much other text, and with itself at many places. It is
+# aligned only where at least one in VOTES of its fingerprints lies.
+LONG_TEMPLATE, VOTES = 500, 10
 
 WORDS = re.compile(r"[^\W_]+")
 NAMING = re.compile(r"\{([^{}]*)\}")
@@ -105,23 +108,32 @@ class LicenseIndex:
                 postings[mark].append((number, place))
         return np.array(sorted(postings), np.uint64), postings
 
+    def _promising(self, number: int, offsets: np.ndarray, band: int) -> list[int]:
+        """The distinct diagonals near which enough of a template's fingerprints lie."""
+        length = len(self._words[number])
+        needed = len(winnow(self._words[number])[0]) // VOTES if length > LONG_TEMPLATE else 1
+        votes = np.searchsorted(offsets, offsets + band, "right") - np.arange(len(offsets))
+        return np.unique(offsets[votes >= needed]).tolist()
+
     def find(self, text: str) -> list[tuple]:
         """FIELDS of each passage that covers a template, by start; of overlapping ones the longest match stays."""
         words = word_hashes(WORDS.findall(text.lower()))
-        places, marks = winnow(words)
+        # All runs of the text are looked up, since a line of few words may lose its own to its neighbours'.
+        marks = ngram_hashes(words, GRAM)
+        places = np.arange(len(marks))
         known, postings = self._postings
         if not len(marks) or not len(known):
             return []
         shared = known[np.minimum(np.searchsorted(known, marks), len(known) - 1)] == marks
-        diagonals = defaultdict(set)
+        diagonals = defaultdict(list)
         for place, mark in zip(places[shared].tolist(), marks[shared].tolist()):
             for number, at in postings[mark]:
-                diagonals[number].add(place - at)
+                diagonals[number].append(place - at)
         found = []
         for number, offsets in diagonals.items():
             template, done = self._words[number], None
             band = min(BAND, len(template) // 4)
-            for diagonal in sorted(offsets):
+            for diagonal in self._promising(number, np.sort(offsets), band):
                 # Alignments around nearby diagonals see the same passage.
                 if done is not None and diagonal - done <= band // 2:
                     continue
