@@ -4,7 +4,7 @@ A word's probability is that of its class, times those of the steps that lead to
 it within the class. Each factor is a small softmax over features of the words
 before. The HEAD most frequent words form classes by rank, one step deep. All
 other words are classed by their endings, and each class is a tree over the
-words' hashes with about as many leaves as there are training words. Words that
+words' hashes that gets deeper with the number of training words. Words that
 meet in a leaf have their shares of its training counts. All unknown words of a
 class together are one further word, with the share of words that occurred once.
 
@@ -15,6 +15,7 @@ them.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,14 +34,17 @@ HEAD_CLASSES = HEAD // SLOTS
 CLASSES = HEAD_CLASSES + ENDINGS
 SYMBOLS = HEAD + ENDINGS + 1  # the last stands before a text's first word
 # Rows of the class table for frequent words and pairs of classes. Rarer words
-# share further rows by hash, at least one for WORDS_PER_ROW training words.
+# share further rows by hash. Their number grows with the square root of the
+# distinct training words, so that a task can hold the tables of a large corpus.
 CLASS_ROWS = 1 << 14
-LEAST_ROWS, WORDS_PER_ROW = 1 << 14, 32
+LEAST_ROWS, ROWS_PER_ROOT = 1 << 14, 32
+# The trees get a further level once each of its leaves would have so many words.
+WORDS_PER_LEAF = 128
 # The most frequent words whose counts every task holds.
 KNOWN = 500_000
 ROUNDS = 2
 BATCH = 2048
-RATE = 0.2
+RATE = 0.3
 # Squared gradients that a row starts with. Rows shared by hash serve many rare
 # contexts, each of which should move them little.
 FIRST_SQUARES, FIRST_SHARED = 1e-4, 1.0
@@ -89,14 +93,21 @@ def count_words(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(count, "word bigint, times bigint").groupBy("word").agg(F.sum("times").alias("times"))
 
 
-def tree_levels(leaves: int) -> list[tuple[int, int, int]]:
-    """(nodes, children of each, leaves under each child) from the classes of endings down; both are powers of two."""
-    levels, under = [], 1
-    while under * ENDINGS < leaves:
-        children = min(SLOTS, leaves // ENDINGS // under)
-        levels.append((leaves // under // children, children, under))
-        under *= children
-    return levels[::-1]
+def count_leaves(distinct: int) -> int:
+    """Leaves of all trees together, two levels deep at least."""
+    leaves = ENDINGS * SLOTS**2
+    while leaves * SLOTS * WORDS_PER_LEAF <= distinct:
+        leaves *= SLOTS
+    return leaves
+
+
+def tree_levels(leaves: int) -> list[tuple[int, int]]:
+    """(nodes, leaves under each of a node's SLOTS children) from the classes of endings down."""
+    levels, nodes = [], ENDINGS
+    while nodes < leaves:
+        levels.append((nodes, leaves // nodes // SLOTS))
+        nodes *= SLOTS
+    return levels
 
 
 @dataclass
@@ -113,12 +124,12 @@ class Vocabulary:
     ending_totals: np.ndarray  # training words in each class of endings
     unknown_share: np.ndarray
     leaves: np.ndarray  # training words in each leaf, class by class
-    priors: np.ndarray  # log counts of the children of each frequent class and tree node
+    priors: np.ndarray  # log shares of the children of each frequent class and tree node
 
     @property
     def row_bits(self) -> int:
         """Log2 of the rows that hashed features share in each weight table."""
-        return (max(LEAST_ROWS, self.distinct // WORDS_PER_ROW) - 1).bit_length()
+        return max(LEAST_ROWS, ROWS_PER_ROOT * math.isqrt(self.distinct)).bit_length() - 1
 
     def leaf(self, ids: np.ndarray) -> np.ndarray:
         """Leaf of each word that is not among the most frequent."""
@@ -131,9 +142,9 @@ class Vocabulary:
         found = [(places, symbols[places] // SLOTS, symbols[places] % SLOTS)]
         places = np.flatnonzero(symbols >= HEAD)
         leaf, first = self.leaf(ids[places]), HEAD_CLASSES
-        for nodes, children, under in tree_levels(len(self.leaves)):
+        for nodes, under in tree_levels(len(self.leaves)):
             child = leaf // under
-            found.append((places, first + child // children, child % children))
+            found.append((places, first + child // SLOTS, child % SLOTS))
             first += nodes
         return tuple(map(np.concatenate, zip(*found)))
 
@@ -181,7 +192,7 @@ def gather_vocabulary(counts: DataFrame) -> Vocabulary:
     np.subtract.at(once, words[top] & (ENDINGS - 1), times[top] == 1)
     distinct = sum(b["words"] for b in bands)
     made = Vocabulary(sum(b["times"] for b in bands), distinct, words, times, words[top], ranks, rare_below, totals,
-                      (once + 1) / (totals + 2), np.zeros(max(2 * ENDINGS, 1 << distinct.bit_length() - 1 if distinct else 0), np.int64), np.empty(0))
+                      (once + 1) / (totals + 2), np.zeros(count_leaves(distinct), np.int64), np.empty(0))
     low_bits = F.col("word").bitwiseAND(F.lit(len(made.leaves) - 1)).alias("low_bits")
     table = counts.groupBy(low_bits).agg(F.sum("times").alias("times")).toArrow()
     made.leaves[made.leaf(table["low_bits"].to_numpy())] = table["times"].to_numpy()
@@ -190,10 +201,11 @@ def gather_vocabulary(counts: DataFrame) -> Vocabulary:
     frequent = np.zeros(HEAD, np.int64)
     frequent[ranks] = times[top]
     children = [frequent.reshape(HEAD_CLASSES, SLOTS)]
-    for nodes, width, under in tree_levels(len(made.leaves)):
-        children.append(np.pad(made.leaves.reshape(nodes, width, under).sum(axis=2), ((0, 0), (0, SLOTS - width))))
+    for nodes, under in tree_levels(len(made.leaves)):
+        children.append(made.leaves.reshape(nodes, SLOTS, under).sum(axis=2))
     children = np.concatenate(children)
-    made.priors = np.where(children > 0, np.log(np.maximum(children, 1)), -30).astype(np.float32)
+    shares = np.maximum(children, 1) / np.maximum(children.sum(axis=1, keepdims=True), 1)
+    made.priors = np.where(children > 0, np.log(shares), -30).astype(np.float32)
     return made
 
 
@@ -212,10 +224,19 @@ class Weights:
         times = np.zeros(HEAD)
         times[vocabulary.ranks] = vocabulary.times[np.searchsorted(vocabulary.words, vocabulary.head)]
         times = times.reshape(HEAD_CLASSES, SLOTS)
-        made.classes[0] = np.log(np.concatenate([times.sum(axis=1), vocabulary.ending_totals]) + 0.5)
+        totals = np.concatenate([times.sum(axis=1), vocabulary.ending_totals]) + 0.5
+        made.classes[0] = np.log(totals / totals.sum())
         return made
 
 
+    def packed(self) -> Weights:
+        """In half precision, as sent to the tasks."""
+        return Weights(self.classes.astype(np.float16), self.slots.astype(np.float16))
+
+    def unpacked(self) -> Weights:
+        return Weights(self.classes.astype(np.float32), self.slots.astype(np.float32))
+
+
 @dataclass
 class Words:
     """Words in order, with what is known of the words before each."""
@@ -231,32 +252,34 @@ class Words:
 
 
 def contexts(texts: list[np.ndarray], vocabulary: Vocabulary) -> Words:
-    """All texts' words. Each word before counts as itself, and the last two also as a pair of symbols."""
+    """All texts' words. Each of the two words before counts as itself, and the last two also as a pair of symbols."""
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    places = np.arange(lengths.sum()) + 3 * np.repeat(np.arange(1, len(texts) + 1), lengths)
-    ids = np.zeros(lengths.sum() + 3 * len(texts), np.int64)
+    places = np.arange(lengths.sum()) + 2 * np.repeat(np.arange(1, len(texts) + 1), lengths)
+    ids = np.zeros(lengths.sum() + 2 * len(texts), np.int64)
     ids[places] = np.concatenate(texts)
     symbols = np.full(len(ids), SYMBOLS - 1)
     symbols[places] = vocabulary.symbols(ids[places])
     rows = []
-    for back in range(3):
+    for back in range(2):
         # Other bits of the hash for each distance.
         shared = CLASS_ROWS + (ids >> 5 + 15 * back & (1 << vocabulary.row_bits) - 1)
         rare = (symbols >= HEAD) & (symbols < SYMBOLS - 1)
         rows.append(np.where(rare, shared, 1 + back * SYMBOLS + symbols)[places - 1 - back])
     one, two = symbols[places - 1], symbols[places - 2]
-    rows.append(1 + 3 * SYMBOLS + (one * 40_503 + two * 2_654_435_761) % (CLASS_ROWS - 1 - 3 * SYMBOLS))
+    rows.append(1 + 2 * SYMBOLS + (one * 40_503 + two * 2_654_435_761) % (CLASS_ROWS - 1 - 2 * SYMBOLS))
     return Words(ids[places], symbols[places], np.stack(rows), one, ids[places - 1])
 
 
-def _scores(table: np.ndarray, rows: np.ndarray, always: np.ndarray) -> np.ndarray:
-    """Sums of the feature rows, less each one's largest score."""
-    scores = table[rows[0]]
+def _softmax(table: np.ndarray, rows: np.ndarray, always: np.ndarray) -> np.ndarray:
+    """The shares that the feature rows give to each choice; ``always`` holds logs of shares."""
+    shares = table.take(rows[0], axis=0)
     for row in rows[1:]:
-        scores += table[row]
-    scores += always
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores
+        shares += table.take(row, axis=0)
+    shares += always
+    # No exponential overflows or vanishes within these bounds.
+    np.exp(np.clip(shares, -80, 80, out=shares), out=shares)
+    shares /= (shares @ np.ones(shares.shape[1], np.float32))[:, None]
+    return shares
 
 
 def _classes(symbols: np.ndarray) -> np.ndarray:
@@ -288,8 +311,7 @@ class Trainer:
 
     def _descend(self, which: int, rows: np.ndarray, always: np.ndarray, target: np.ndarray) -> None:
         table, squares, seen = self.tables[which], self.squares[which], self.seen[which]
-        gradient = np.exp(_scores(table, rows, always))
-        gradient /= gradient.sum(axis=1, keepdims=True)
+        gradient = _softmax(table, rows, always)
         gradient[np.arange(len(target)), target] -= 1
         if which == 0:
             # Row 0 of the class table takes part in every word.
@@ -303,9 +325,10 @@ class Trainer:
             ranked, order = np.divmod(ranked, len(row))
             first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
             own = ranked[first]
-            change = np.add.reduceat(gradient[order], first, axis=0)
-            squares[own] += np.square(change).mean(axis=1)
-            table[own] -= RATE * change / np.sqrt(squares[own])[:, None]
+            change = np.add.reduceat(gradient.take(order, axis=0), first, axis=0)
+            squares[own] += np.einsum("ij,ij->i", change, change) / change.shape[1]
+            change *= (RATE / np.sqrt(squares[own]))[:, None]
+            table[own] -= change
             seen[own] += np.diff(np.append(first, len(row)))
 
     def changes(self) -> Iterator[tuple[int, int, bytes, bytes]]:
@@ -322,8 +345,11 @@ CHANGES = pa.schema([("table", pa.int32()), ("block", pa.int32()), ("uses", pa.b
 
 def train_round(documents: DataFrame, vocabulary: Vocabulary, weights: Weights) -> Weights:
     """Every task takes gradient steps on its documents; each row's changes are averaged by the tasks' use of it."""
+    sent = documents.sparkSession.sparkContext.broadcast((weights.packed(), vocabulary))
+
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer = Trainer(weights, vocabulary)
+        packed, vocabulary = sent.value
+        trainer = Trainer(packed.unpacked(), vocabulary)
         for batch in batches:
             for group in _in_groups(batch.column(0)):
                 words = contexts(group, vocabulary)
@@ -351,6 +377,7 @@ def train_round(documents: DataFrame, vocabulary: Vocabulary, weights: Weights)
     for row in documents.select("text").mapInArrow(train, kind).repartition("table", "block").mapInArrow(average, kind).collect():
         block = slice(row["block"] * BLOCK, (row["block"] + 1) * BLOCK)
         tables[row["table"]][block] += np.frombuffer(row["change"], np.float32).reshape(BLOCK, -1)
+    sent.destroy()
     return Weights(*tables)
 
 
@@ -360,9 +387,7 @@ SCORED = pa.schema([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base",
 
 def _log10(table: np.ndarray, rows: np.ndarray, always: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Log10 of the softmax at each target."""
-    scores = _scores(table, rows, always)
-    own = scores[np.arange(len(target)), target].astype(np.float64)
-    return (own - np.log(np.exp(scores, out=scores).sum(axis=1))) / np.log(10)
+    return np.log10(_softmax(table, rows, always)[np.arange(len(target)), target].astype(np.float64))
 
 
 def _score(texts: list[np.ndarray], vocabulary: Vocabulary, weights: Weights) -> list[tuple]:
@@ -420,7 +445,11 @@ def score_documents(documents: DataFrame) -> DataFrame:
         part = training.where(F.floor(fold(F.col("doc_id")) / FOLDS) % ROUNDS == number)
         weights = train_round(part, vocabulary, weights)
 
+    sent = documents.sparkSession.sparkContext.broadcast((weights.packed(), vocabulary))
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed, vocabulary = sent.value
+        weights = packed.unpacked()
         for batch in batches:
             if batch.num_rows:
                 rows = zip(*(row for group in _in_groups(batch.column(1)) for row in _score(group, vocabulary, weights)))
@@ -432,6 +461,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
               .mapInArrow(score, "doc_id bigint, n_tokens bigint, n_known bigint, base double, score double, "
                                "rare array<bigint>, shares array<double>")
               .checkpoint().withColumn("row", F.monotonically_increasing_id()))
+    sent.destroy()
     ending = F.col("word").bitwiseAND(F.lit(ENDINGS - 1)).cast("int")
     shares = F.array(*map(F.lit, vocabulary.unknown_share.tolist()))
     times = F.coalesce("times", F.lit(0))
