@@ -43,6 +43,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies in a folder; none if it is absent."""
+    fs, path = _fs(spark, folder)
+    return [found.getPath().getName() for found in fs.listStatus(path)] if fs.exists(path) else []
+
+
 def move(spark: SparkSession, source: str, target: str) -> bool:
     """Rename a folder unless ``target`` exists; whether it was moved."""
     fs, old = _fs(spark, source)

@@ -11,6 +11,7 @@ the log overwrites that batch's folder, so no row is lost or counted twice.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.columns import is_valid_status, line_revenue, money
-from marketlens.sources.tables import SCHEMAS, _exists
+from marketlens.sources.snapshots import exists, list_names
+from marketlens.sources.tables import SCHEMAS
 
 
 def stream_source(spark: SparkSession, path: str) -> str:
@@ -44,23 +46,52 @@ class UpsertLog:
     Writing a batch overwrites only that batch's folder, so a replayed
     batch replaces its earlier attempt. Reading keeps, per key, the row of
     the latest batch (an aggregate, so a hot key is merged map-side).
+
+    Every ``merge_every`` batches the whole table is written once more under
+    ``_merged``. Reading starts from the newest such copy, so it never takes
+    more than one copy and ``merge_every`` batches. Nothing is deleted: folders
+    of batches up to the newest copy, and older copies, are no longer read and
+    may be removed by whoever owns the storage.
     """
 
-    def __init__(self, path: str, keys: list[str]):
+    def __init__(self, path: str, keys: list[str], merge_every: int = 50):
         self.path = path
         self.keys = keys
+        self.merge_every = merge_every
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
-
-    def read(self, spark: SparkSession, schema) -> DataFrame:
-        if not _exists(spark, self.path):
+        df.write.mode("overwrite").parquet(self._folder(self.path, batch_id))
+        if (batch_id + 1) % self.merge_every == 0:
+            # A replayed batch starts from the copy before its own.
+            merged = self._latest(df.sparkSession, df.schema, batch_id)
+            merged.write.mode("overwrite").parquet(self._folder(self._copies, batch_id))
+
+    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        return self._latest(spark, schema)
+
+    @property
+    def _copies(self) -> str:
+        return os.path.join(self.path, "_merged")
+
+    @staticmethod
+    def _folder(root: str, batch_id: int) -> str:
+        return os.path.join(root, f"batch_id={batch_id}")
+
+    @staticmethod
+    def _batches(spark: SparkSession, root: str) -> list[int]:
+        return sorted(int(name.partition("=")[2]) for name in list_names(spark, root) if name.startswith("batch_id="))
+
+    def _latest(self, spark: SparkSession, schema: T.StructType, before: int | None = None) -> DataFrame:
+        """The newest row of each key, from a finished copy of a batch under ``before`` and the batches after it."""
+        copies = [b for b in self._batches(spark, self._copies) if before is None or b < before]
+        start = next((b for b in reversed(copies) if exists(spark, os.path.join(self._folder(self._copies, b), "_SUCCESS"))), -1)
+        later = [self._folder(self.path, b) for b in self._batches(spark, self.path) if b > start]
+        parts = [spark.read.schema(schema).option("basePath", root).parquet(*folders) for root, folders in (
+            (self._copies, [self._folder(self._copies, start)] if start >= 0 else []), (self.path, later)) if folders]
+        if not parts:
             return spark.createDataFrame([], schema)
-        log = spark.read.parquet(self.path)
         values = [c for c in schema.fieldNames() if c not in self.keys]
-        latest = log.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), "batch_id").alias("_v")
-        )
+        latest = reduce(DataFrame.unionByName, parts).groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*schema.fieldNames())
 
 

@@ -82,3 +82,22 @@ def test_rows_far_out_of_time_order_all_count(spark, tmp_path):
     files = _split(spark, m.purchases, "total_amount", 6, str(tmp_path))
     got = _run(spark, streams.daily_sales_stream, files, streams.DAILY_SALES_SCHEMA, ["order_date"])
     assert_same_rows(got.collect(), sales.daily_sales(m).select(*streams.DAILY_SALES_SCHEMA.fieldNames()).collect())
+
+
+def test_reading_starts_from_the_newest_merged_copy(spark, tmp_path):
+    """Replayed batches change nothing, and an unfinished copy is passed over."""
+    schema = "vendor_id bigint, units bigint"
+    log = streams.UpsertLog(str(tmp_path / "table"), ["vendor_id"], merge_every=3)
+    struct = spark.createDataFrame([], schema).schema
+    assert log.read(spark, struct).count() == 0
+    want = {}
+    for batch in range(8):
+        rows = [(batch % 4, batch * 10), (None, batch), (100 + batch, 1)]
+        want |= dict(rows)
+        for _ in range(2 if batch in (2, 5, 6) else 1):
+            log.write_batch(spark.createDataFrame(rows, schema), batch)
+        assert dict(map(tuple, log.read(spark, struct).collect())) == want
+    folders = {os.path.relpath(os.path.dirname(f.removeprefix("file://")), log.path) for f in log.read(spark, struct).inputFiles()}
+    assert folders == {"_merged/batch_id=5", "batch_id=6", "batch_id=7"}
+    os.remove(os.path.join(log.path, "_merged", "batch_id=5", "_SUCCESS"))
+    assert dict(map(tuple, log.read(spark, struct).collect())) == want
