@@ -1,4 +1,4 @@
-"""Quality rules: how much of a text lies in repeated word sequences and lines.
+"""Quality rules: how much of a text lies in repeated word sequences and lines, or is symbols.
 
 Words are runs of characters other than ASCII white space. Each document is
 judged alone, so the work needs no shuffle.
@@ -22,6 +22,9 @@ MAX_REPEAT_PERCENT = 30
 MAX_COVERAGE = {5: 0.40, 6: 0.36, 8: 0.32, 10: 0.30}
 # Largest share of the characters in lines equal to an earlier line.
 MAX_DUPLICATE_LINES = 0.30
+# Largest share of symbols among the characters in words. Prose has next to none;
+# menus, tables and broken markup have more.
+MAX_SYMBOLS = 0.05
 
 FIELDS = {
     "n_words": "bigint", "word_chars": "bigint", "n_symbols": "bigint", "n_dup_lines": "bigint",
@@ -86,7 +89,7 @@ def measure(text: str) -> tuple:
     line_coverage = dup_bytes / max(1, len(data))
 
     base_failed = n_words < MIN_WORDS or 100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words
-    kept = not base_failed and line_coverage <= MAX_DUPLICATE_LINES and all(
+    kept = not base_failed and line_coverage <= MAX_DUPLICATE_LINES and n_symbols <= MAX_SYMBOLS * word_chars and all(
         coverage[n] <= most for n, most in MAX_COVERAGE.items())
     return (n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
             max(coverage.values()), line_coverage, base_failed, kept)
