@@ -12,12 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import elapsed_days, is_valid_status, line_revenue, money, safe_ratio
+from marketlens.functions.columns import elapsed_days, is_valid_status, line_revenue, money, pct, safe_ratio
 from marketlens.functions.ranking import ranked_within, top_k
 from marketlens.operators.catalog import is_low_stock
 from marketlens.operators.churn import churn_profile_base
 from marketlens.operators.customers import lifecycle_kpis
-from marketlens.operators.vendors import vendor_fulfillment
+from marketlens.operators.vendors import RETURN_STATUSES
 from marketlens.sources.tables import Marketplace
 
 # Estimated refund share of revenue, by who reads the report.
@@ -248,14 +248,14 @@ def vendor_report(m: Marketplace, business_name: str | None = None) -> DataFrame
     lines = m.order_lines.select("order_id", "vendor_id", "quantity", "price_per_unit").join(
         m.purchases.select("order_id", "status"), "order_id"
     )
-    values = lines.where(is_valid_status("status")).groupBy("vendor_id").agg(
-        F.sum(line_revenue()).alias("_all"),
+    values = lines.groupBy("vendor_id").agg(
+        F.sum(F.when(is_valid_status("status"), line_revenue())).alias("_all"),
         F.sum(F.when(F.col("status").isin(PAYABLE_STATUSES), line_revenue())).alias("_open"),
+        pct(F.count_if(F.col("status").isin(RETURN_STATUSES)), F.count(F.lit(1))).alias("return_rate"),
     )
     return (
         sellers.select("vendor_id", "business_name", "owner_name", "phone", "commission_percentage")
         .join(values, "vendor_id", "left")
-        .join(vendor_fulfillment(m).select("vendor_id", "return_rate"), "vendor_id", "left")
         .select(
             "vendor_id", "business_name", "owner_name", "phone",
             F.coalesce(F.col("_all"), F.lit(0)).cast("double").alias("purchases_value"),
