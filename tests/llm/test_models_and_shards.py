@@ -5,6 +5,8 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+
 import corpus_pipeline
 from marketlens.llm import language_model, sharding
 from tests.llm.rows import odd_documents, prose, table
@@ -69,6 +71,23 @@ def test_training_tells_words_apart_beyond_the_most_frequent(spark, monkeypatch)
     assert trained > held() + 0.6
 
 
+def test_probabilities_after_a_word_sum_to_one(spark):
+    """All training words and the unknown words of every class of endings, after one made-up word."""
+    draw = random.Random(6)
+    rows = [(i, " ".join(f"{draw.randrange(4000)}x{draw.randrange(4000) % 97}" if draw.random() < 0.3 else f"w{draw.randrange(2000)}"
+                         for _ in range(200))) for i in range(300)]
+    documents = table(spark, rows)
+    vocabulary = language_model.gather_vocabulary(language_model.count_words(documents).cache())
+    weights = language_model.train_round(documents, vocabulary, language_model.Weights.from_counts(vocabulary))
+    before = language_model.word_ids("w7")[:1]
+    unknown = np.arange(language_model.ENDINGS) + (1 << 40)
+    assert len(vocabulary.words) == vocabulary.distinct and not np.isin(unknown, vocabulary.words).any()
+    logs = lambda texts: np.array([row[3] for row in language_model._score(texts, vocabulary, weights)])
+    after = lambda words: 10 ** (logs([np.append(before, w) for w in words]) - logs([before]))
+    total = after(vocabulary.words).sum() + (after(unknown) * vocabulary.unknown_share).sum()
+    assert abs(total - 1) < 0.005
+
+
 def test_pipeline_keeps_clean_documents_and_applies_every_stage(spark, tmp_path):
     draw = random.Random(9)
     clean = [(i, prose(draw, 150, "abcdefghijklm")) for i in range(20)]
