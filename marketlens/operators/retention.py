@@ -11,8 +11,7 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import elapsed_days
@@ -56,6 +55,14 @@ def with_outcome(customers: DataFrame, orders: DataFrame, start: dt.datetime, en
     return customers.join(active, same, "left").select(customers["*"], F.col("_active").isNull().alias("churned"))
 
 
+def probability(weights: list[float], intercept: float) -> Column:
+    """The trained logistic curve over FEATURES, as an expression that carries numbers instead of the model to the tasks."""
+    margin = F.lit(intercept)
+    for name, weight in zip(FEATURES, weights, strict=True):
+        margin = margin + F.lit(weight) * F.col(name)
+    return 1 / (1 + F.exp(-margin))
+
+
 def predict_churn(m: Marketplace, as_of: dt.datetime, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Every earlier customer's probability of no order within the horizon, and what happened.
 
@@ -66,12 +73,12 @@ def predict_churn(m: Marketplace, as_of: dt.datetime, horizon_days: int = HORIZO
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     past = with_outcome(behaviour(orders, as_of - horizon), orders, as_of - horizon, as_of)
     training = assembler.transform(past).select("features", F.col("churned").cast("double").alias("label"))
-    now = assembler.transform(behaviour(orders, as_of))
+    now = behaviour(orders, as_of)
     if training.isEmpty():
         scored = now.withColumn("churn_probability", F.lit(UNTRAINED))
     else:
         model = LogisticRegression(regParam=REGULARIZATION).fit(training)
-        scored = model.transform(now).withColumn("churn_probability", vector_to_array("probability")[1])
+        scored = now.withColumn("churn_probability", probability([float(w) for w in model.coefficients], float(model.intercept)))
     reached = orders.agg(F.coalesce(F.max("created_at") >= F.lit(as_of + horizon).cast("timestamp_ntz"), F.lit(False)).alias("_reached"))
     return (
         with_outcome(scored.select("customer_id", "churn_probability"), orders, as_of, as_of + horizon)

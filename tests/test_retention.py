@@ -44,6 +44,11 @@ def test_later_orders_change_nothing_and_an_open_horizon_has_no_outcome(spark):
     assert all(abs(full[r.customer_id] - r.churn_probability) < 1e-6 for r in cut)
 
 
+def test_estimates_carry_no_model_object_to_the_tasks(spark):
+    plan = predict_churn(load_marketplace(spark, data_dir("sf0.001")), AS_OF)._jdf.queryExecution().toString()
+    assert "churn_probability" in plan and "UDF" not in plan
+
+
 def test_no_orders_and_no_past_horizon(spark):
     m = load_marketplace(spark, data_dir("sf0.001"))
     assert predict_churn(m.replace(purchases=m.purchases.limit(0)), AS_OF).count() == 0
