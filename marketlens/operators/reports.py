@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import elapsed_days, is_valid_status, line_revenue, money, pct, safe_ratio
+from marketlens.functions.partitions import spread
 from marketlens.functions.ranking import ranked_within, top_k
 from marketlens.operators.catalog import is_low_stock
 from marketlens.operators.churn import churn_profile_base
@@ -318,9 +319,11 @@ def vendor_sales_reports(m: Marketplace, start, end) -> DataFrame:
     Lines are attributed to the vendor that owns the product today. They
     are first summed per (product, order), which collapses repeats before
     the catalogue join, then per (vendor, order) for the distinct order
-    count.
+    count. All of an order's lines stay in one task, whose share is bounded.
     """
-    per_po = period_lines(m, start, end).groupBy("product_id", "order_id").agg(F.sum(line_revenue()).alias("_rev"))
+    lines = spread(m.of_months("order_lines", _day(start), _day(end)), m.order_lines.count(), "order_id").join(
+        period_orders(m, start, end).select("order_id"), "order_id")
+    per_po = lines.groupBy("product_id", "order_id").agg(F.sum(line_revenue()).alias("_rev"))
     per_vo = (
         per_po.join(m.products.select("product_id", "vendor_id"), "product_id")
         .groupBy("vendor_id", "order_id")
