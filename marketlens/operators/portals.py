@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import elapsed_days, line_revenue, money_sum, month_key, safe_ratio, sig12_key
+from marketlens.functions.partitions import spread
 from marketlens.functions.ranking import ranked_within
-from marketlens.operators.scope import valid_items, valid_orders
+from marketlens.operators.scope import valid_orders
 from marketlens.sources.tables import Marketplace
 
 TOGETHER = 5
+# Pairs of products that an order line takes part in, about; only the number of partitions depends on it.
+PAIRS_A_LINE = 2
 # A vendor's customer counts as lost this many days before the vendor's latest order.
 LOST_AFTER_DAYS = 60
 
@@ -43,16 +46,15 @@ def bought_together(m: Marketplace, k: int = TOGETHER) -> DataFrame:
 
     Products are paired within an order only, each pair once, so the work
     grows with the orders' sizes and not with how often a product sells.
+    Orders, and then pairs, are dealt out so that a task's share is bounded.
     """
-    held = (
-        valid_items(m).select("order_id", "product_id")
-        .join(m.products.select("product_id"), "product_id", "left_semi").distinct()
-    )
-    pairs = (
-        held.join(held.select("order_id", F.col("product_id").alias("other_product_id")), "order_id")
-        .where("product_id < other_product_id")
-        .groupBy("product_id", "other_product_id").agg(F.count(F.lit(1)).alias("orders_together"))
-    )
+    rows = m.order_lines.count()
+    lines = m.order_lines.select("order_id", "product_id").join(m.products.select("product_id"), "product_id", "left_semi")
+    held = spread(lines, rows, "order_id").join(valid_orders(m).select("order_id"), "order_id", "left_semi").distinct()
+    pairs = held.join(held.select("order_id", F.col("product_id").alias("other_product_id")), "order_id").where(
+        "product_id < other_product_id")
+    pairs = spread(pairs, PAIRS_A_LINE * rows, "product_id", "other_product_id").groupBy("product_id", "other_product_id").agg(
+        F.count(F.lit(1)).alias("orders_together"))
     orders = held.groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("_n"))
     scored = (
         pairs.join(orders, "product_id")
