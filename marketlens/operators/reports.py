@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +51,19 @@ def period_lines(m: Marketplace, start, end, *order_cols: str) -> DataFrame:
     return m.of_months("order_lines", _day(start), _day(end)).join(orders, "order_id")
 
 
+def within_period(m: Marketplace, start, end) -> Marketplace:
+    """``m`` with the orders of the period and their lines only, for several reports on the same period.
+
+    Both are kept dealt out by order, so that no report has to send them again to join them.
+    """
+    spark = m.purchases.sparkSession
+    by_order = lambda rows: rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "order_id")
+    orders = by_order(period_orders(m, start, end).select(*m.purchases.columns)).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = m.of_months("order_lines", _day(start), _day(end)).select(*m.order_lines.columns)
+    lines = by_order(lines).join(orders.select("order_id"), "order_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    return m.replace(purchases=orders, order_lines=lines)
+
+
 def _vendor_lines(m: Marketplace, lines: DataFrame, vendor_id: int) -> DataFrame:
     own = m.products.where(F.col("vendor_id") == F.lit(vendor_id)).select("product_id")
     return lines.join(own, "product_id", "left_semi")

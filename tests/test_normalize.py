@@ -4,9 +4,12 @@ import datetime as dt
 
 import pytest
 
+from marketlens.operators import reports
 from marketlens.plans import jobs
 from marketlens.sources import normalize
-from marketlens.sources.tables import SchemaError
+from marketlens.sources.tables import SchemaError, load_marketplace
+from tests.compare import assert_same_rows
+from tests.conftest import data_dir
 
 
 def test_product_aliases_and_defaults(spark):
@@ -73,3 +76,15 @@ def test_other_names_need_permission_and_a_price(spark):
         jobs.reports_on_drifted_tables(spark, products, lines, orders)
     with pytest.raises(ValueError, match="price"):
         jobs.reports_on_drifted_tables(spark, products.drop("price"), lines, orders, allow_drifted_names=True)
+
+
+def test_reports_on_one_period_join_orders_and_lines_where_they_lie(spark):
+    """Every report joins lines with orders; sending both again for each one took most of the disk."""
+    start, end = dt.date(2026, 4, 1), dt.date(2026, 6, 30)
+    m = load_marketplace(spark, data_dir("sf0.001"))
+    kept = reports.within_period(m, start, end)
+    for report in (reports.product_performance, reports.daily_flow, reports.payment_split, reports.stock_ledger):
+        got = report(kept, start, end)
+        assert_same_rows(got.collect(), report(m, start, end).collect())
+        plan = got._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+        assert "hashpartitioning(order_id" not in plan
