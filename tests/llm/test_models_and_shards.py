@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import xxhash
 
 import corpus_pipeline
 from marketlens.llm import language_model, sharding
@@ -42,6 +43,32 @@ def test_word_counts_and_base_scores(spark):
     assert language_model.score_documents(table(spark, rows).limit(0)).count() == 0
 
 
+def test_word_ids_hold_a_hash_and_the_class_of_the_ending():
+    """Made-up texts of letters, punctuation, blanks and characters of several bytes."""
+    draw = random.Random(6)
+    texts = ["".join(draw.choices("aAbZé漢 \t\n\r\x0b\x0c.,;:!?\"')(\x00\xa0\x1c", k=draw.randint(0, 25))) for _ in range(3000)]
+    for text in [None, *texts]:
+        words = (text or "").encode().lower().split() + [b"\n"]
+        endings = [zlib.crc32(w.rstrip(b".,;:!?\"')")[-2:]) % 32 for w in words]
+        assert [i % (1 << 64) for i in language_model.word_ids(text).tolist()] == [
+            xxhash.xxh3_64_intdigest(w) // 32 * 32 + e for w, e in zip(words, endings)]
+
+
+def test_gradients_are_summed_by_row_in_every_batch():
+    random_numbers = np.random.default_rng(3)
+    for distinct in (1, 3, 90, 5000):
+        rows, bounds = random_numbers.integers(0, distinct, 2500), np.array([0, 1000, 2000, 2500])
+        found = list(language_model._row_uses(rows, bounds))
+        assert len(found) == 3
+        for begin, end, (own, places) in zip(bounds, bounds[1:], found):
+            values = np.zeros((end - begin + 1, 4))
+            values[:-1] = random_numbers.random((end - begin, 4))
+            want = np.zeros((distinct, 4))
+            np.add.at(want, rows[begin:end], values[:-1])
+            assert sorted(own) == np.unique(rows[begin:end]).tolist()
+            np.testing.assert_allclose(language_model._sums(values, places), want[own])
+
+
 def test_training_learns_what_follows_what(spark, monkeypatch):
     """Made-up chains of words: the next word depends on the one before."""
     draw, rows = random.Random(2), []
